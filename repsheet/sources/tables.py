@@ -91,3 +91,26 @@ def tables_from(frames: dict[str, DataFrame], spark: SparkSession) -> Tables:
             df = df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         full[name] = df
     return Tables(**full)
+
+
+def table_from_rows(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """A DataFrame of table ``name`` from dicts; absent columns are NULL, values are cast to the schema."""
+    from decimal import Decimal
+
+    schema = RAW_SCHEMAS[name]
+    money_cols = {f.name for f in schema.fields if f.dataType.typeName() == "decimal"}
+    data = []
+    for row in rows:
+        values = []
+        for f in schema.fields:
+            v = row.get(f.name)
+            if f.name in money_cols and v is not None and not isinstance(v, Decimal):
+                v = Decimal(str(v))
+            values.append(v)
+        data.append(tuple(values))
+    return spark.createDataFrame(data, schema)
+
+
+def tables_from_rows(spark: SparkSession, rows: dict[str, list[dict]]) -> Tables:
+    """A bundle from dicts per table; tables not given are empty."""
+    return tables_from({name: table_from_rows(spark, name, r) for name, r in rows.items()}, spark)
