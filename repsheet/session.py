@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def studio_session(app_name: str = "repsheet", master: str | None = None, shuffle_partitions: int | None = None,
-                   checkpoint_dir: str | None = None) -> SparkSession:
+                   checkpoint_dir: str | None = None, driver_memory: str | None = None) -> SparkSession:
     """Get or create a session with adaptive execution on and the web UI off.
 
     On a cluster pass nothing for ``master`` and let the launcher decide; ``checkpoint_dir`` must then name a
@@ -28,6 +28,8 @@ def studio_session(app_name: str = "repsheet", master: str | None = None, shuffl
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
@@ -52,4 +54,6 @@ def local_test_session(cores: int = 8) -> SparkSession:
     """A local session for tests and examples with its own fresh checkpoint folder."""
     checkpoint = tempfile.mkdtemp(prefix="repsheet-ckpt-")
     os.environ.setdefault("PYARROW_IGNORE_TIMEZONE", "1")
-    return studio_session(master=f"local[{cores}]", shuffle_partitions=8, checkpoint_dir=checkpoint)
+    spark = studio_session(master=f"local[{cores}]", shuffle_partitions=8, checkpoint_dir=checkpoint,
+                           driver_memory="8g")
+    return spark
