@@ -265,3 +265,16 @@ WITH sent AS (SELECT member_id FROM ({STATEMENT_RECIPIENTS_SQL}) WHERE member_id
            FROM members m LEFT JOIN sent s USING (member_id))
 SELECT member_id, flag, new_at, (flag IS DISTINCT FROM old_flag) OR (new_at IS DISTINCT FROM old_at) FROM x
 """
+
+
+def statement_mailing(spark: SparkSession, location: str, as_of: dt.datetime = REPORT_AS_OF,
+                      output: str | None = None) -> DataFrame:
+    """Render the month's statements into an outbox and, with ``output``, write it and the updated members."""
+    from repsheet.operators.mailing import statement_run
+    from repsheet.sources.sinks import write_tables
+
+    t = load_tables(spark, location)
+    outbox, members = statement_run(t, as_of)
+    if output:
+        write_tables(t.with_tables(members=members), output, outbox=outbox, only=["members"])
+    return outbox
