@@ -35,8 +35,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trimmed_text(c: Column | str) -> Column:
-    """The text with outer white space (spaces, tabs, newlines) removed."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    """The text with outer white space (spaces, tabs, line breaks) removed."""
+    return F.btrim(_col(c), F.lit(" \t\n\r\f\u000b"))
 
 
 def text_date_shape_ok(c: Column | str) -> Column:
@@ -45,14 +45,18 @@ def text_date_shape_ok(c: Column | str) -> Column:
 
 
 def parse_text_timestamp(c: Column | str, time_zone: str = DEFAULT.time_zone) -> Column:
-    """Local ``timestamp_ntz`` of a text date, or NULL when the text is NULL or rejected."""
+    """Local ``timestamp_ntz`` of a text date, or NULL when the text is NULL or rejected.
+
+    One regular expression checks the shape; the value is then rebuilt with plain substring operations and
+    ``try_cast``, which turns impossible dates and times (30 February, 24:00, second 60) into NULL.
+    """
     t = trimmed_text(c)
-    date_part = F.translate(F.regexp_extract(t, TEXT_DATE_PATTERN, 1), "/", "-")
-    time_part = F.regexp_extract(t, TEXT_DATE_PATTERN, 3)
-    normalized = F.concat(date_part, F.when(time_part == "", F.lit("")).otherwise(F.concat(F.lit(" "), time_part)))
-    # try_cast keeps impossible dates and times (30 February, 24:00, second 60) as NULL instead of failing.
+    utc = (F.length(t) > 10) & (F.upper(F.substring(t, -1, 1)) == "Z")
+    date_part = F.translate(F.substring(t, 1, 10), "/", "-")
+    rest = F.substring(t, 12, 64)
+    time_part = F.when(utc, F.substring(rest, F.lit(1), F.length(rest) - 1)).otherwise(rest)
+    normalized = F.when(F.length(t) == 10, date_part).otherwise(F.concat(date_part, F.lit(" "), time_part))
     parsed = F.when(t.rlike(TEXT_DATE_PATTERN), normalized.try_cast("timestamp_ntz"))
-    utc = F.regexp_extract(t, TEXT_DATE_PATTERN, 5) != ""
     return F.when(utc, F.convert_timezone(F.lit("UTC"), F.lit(time_zone), parsed)).otherwise(parsed)
 
 
