@@ -151,3 +151,25 @@ SELECT coach_id, CAST(date_trunc('month', starts_at) AS DATE) AS month,
        count(*) FILTER (WHERE virtual), count(*) FILTER (WHERE NOT virtual), count(*)
 FROM trainings GROUP BY 1, 2
 """
+
+DEBTOR_REPORT_RANGED_SQL = f"""
+WITH c AS (SELECT * FROM charges WHERE {text_ts('sold_at')} BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-30'),
+     p AS (SELECT * FROM payments WHERE {text_ts('paid_at')} BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-30'),
+     u AS ({_SESSION_UNITS.replace('FROM charges c', 'FROM c')}),
+     b AS (SELECT member_id, sum(units) AS bought FROM u GROUP BY 1),
+     k AS (SELECT member_id, count(*) AS booked FROM trainings
+           WHERE starts_at BETWEEN TIMESTAMP '2025-01-01' AND TIMESTAMP '2025-06-30' GROUP BY 1),
+     bal AS (
+       SELECT m.member_id, m.name, m.prepaid, CAST(d.s AS DECIMAL(18,2)) AS debit,
+              CAST(coalesce(q.s, 0) AS DECIMAL(18,2)) AS payments,
+              CAST(coalesce(d.s, 0) - coalesce(q.s, 0) AS DECIMAL(18,2)) AS balance
+       FROM members m
+       JOIN (SELECT member_id, coalesce(sum(amount), 0) s FROM c GROUP BY 1) d USING (member_id)
+       LEFT JOIN (SELECT member_id, sum(amount) s FROM p GROUP BY 1) q USING (member_id)),
+     x AS (SELECT bal.*, CASE WHEN prepaid THEN coalesce(bought, 0) - coalesce(booked, 0) END AS credit
+           FROM bal LEFT JOIN b USING (member_id) LEFT JOIN k USING (member_id) WHERE balance > 0)
+SELECT member_id, name, debit, payments, balance, CAST(credit AS BIGINT),
+       CASE WHEN prepaid IS NOT TRUE THEN 'overdue' WHEN credit < 0 THEN 'owes_sessions' ELSE 'sessions_in_favour' END,
+       CAST(CASE WHEN prepaid THEN abs(credit) END AS BIGINT)
+FROM x
+"""

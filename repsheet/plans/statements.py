@@ -278,3 +278,18 @@ def statement_mailing(spark: SparkSession, location: str, as_of: dt.datetime = R
     if output:
         write_tables(t.with_tables(members=members), output, outbox=outbox, only=["members"])
     return outbox
+
+BALANCE_STATUS_SQL = f"""
+SELECT m.member_id, mr.closing,
+       CASE WHEN mr.closing > 0 THEN 'due' WHEN mr.closing < 0 THEN 'in_favour'
+            WHEN coalesce(m.prepaid, false) AND sr.closing < 0 THEN 'buy_package'
+            WHEN NOT coalesce(m.prepaid, false) AND sp.session_amount < 0 THEN 'owes_sessions'
+            ELSE 'settled' END,
+       coalesce(m.prepaid, false) AND sr.closing < 0,
+       CAST(CASE WHEN coalesce(m.prepaid, false) AND sr.closing < 0 THEN -sr.closing ELSE 0 END AS BIGINT)
+FROM members m
+JOIN ({MONEY_ROLLFORWARD_SQL}) AS mr(member_id, opening, purchases, paid, closing) USING (member_id)
+JOIN ({SESSION_ROLLFORWARD_SQL}) AS sr(member_id, opening, bought_month, in_person, virtual, closing, available, pending)
+  USING (member_id)
+JOIN ({SESSION_CHARGE_SPLIT_SQL}) AS sp(member_id, month_total, session_amount, other) USING (member_id)
+"""
