@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repsheet.config import DEFAULT, StudioConfig
@@ -68,15 +68,21 @@ def pack_discount_ratio(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAU
 
 
 def allocated_revenue(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
-    """Per product: sum of ratio x line qty x component qty x historical price over bundle sales."""
+    """Per product: sum of ratio x line qty x component qty x historical price over bundle sales.
+
+    The ratio's divisor is a window sum over the terms of the same (charge, bundle), so the charges are read
+    once and no aggregate is joined back.
+    """
     terms = _component_terms(t, as_of, cfg)
-    ratios = pack_discount_ratio(t, as_of, cfg).withColumnRenamed("pack_code", "code")
+    pair = Window.partitionBy("charge_id", "code")
+    divisor = F.sum(F.col("component_qty") * F.col("v_price")).over(pair).cast("decimal(18,2)")
+    ratio = F.when(F.col("_divisor") != 0, F.col("pack_price").cast("double") / F.col("_divisor").cast("double"))
     known = t.small("products", t.products.select(F.col("product_code").alias("component_code")))
-    value = (F.col("ratio") * F.col("line_qty").cast("double") * F.col("component_qty").cast("double")
+    value = (F.col("_ratio") * F.col("line_qty").cast("double") * F.col("component_qty").cast("double")
              * F.col("v_price").cast("double"))
     return (
-        terms.join(known, "component_code", "left_semi")
-        .join(ratios, ["charge_id", "code"])
+        terms.withColumn("_divisor", divisor).withColumn("_ratio", ratio)
+        .join(known, "component_code", "left_semi")
         .filter(value.isNotNull())
         .groupBy(F.col("component_code").alias("product_code"))
         .agg(F.sum(value).alias("allocated"))
