@@ -124,3 +124,22 @@ def test_renewal_count_closed_form(spark, credit, size, sessions, expected):
 
     got = spark.range(1).select(ops.renewal_count(F.lit(sessions), F.lit(credit), F.lit(size)).alias("r")).first().r
     assert got == expected == simulate()
+
+
+def test_attendance_marks_last_covering_mark_wins(spark):
+    # made-up sessions and marks: coach c1 at 10:00, member m2 at 10:30 with another coach, one far away
+    t = tables_from_rows(spark, {"trainings": [
+        dict(training_id=1, coach_id="c1", member_id="m1", starts_at=dt.datetime(2025, 3, 5, 10, 0)),
+        dict(training_id=2, coach_id="c2", member_id="m2", starts_at=dt.datetime(2025, 3, 5, 10, 30)),
+        dict(training_id=3, coach_id="c1", member_id="m3", starts_at=dt.datetime(2025, 3, 5, 13, 0)),
+    ]})
+    marks = spark.createDataFrame([
+        (1, 1, "c1", "m9", dt.datetime(2025, 3, 5, 9, 50), True, False),
+        (1, 2, "c9", "m2", dt.datetime(2025, 3, 5, 9, 30), False, True),
+        (2, 1, "c1", "m2", dt.datetime(2025, 3, 5, 9, 0), True, True),
+    ], "batch_id long, seq long, coach_id string, member_id string, starts_at timestamp_ntz, attended boolean, "
+       "virtual boolean")
+    got = {r.training_id: (r.attended, r.virtual, r.mark_batch_id, r.mark_seq)
+           for r in ops.record_attendance(t, marks).collect()}
+    # training 1 is covered by (1,1) and (2,1) (10:00 lies within 9:00 + 74 min); training 2 only by (1,2)
+    assert got == {1: (True, True, 2, 1), 2: (False, True, 1, 2)}
