@@ -42,8 +42,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     The folder must be shared by all executors (HDFS, object store, or a shared mount). Nothing is invented here:
     a session without the setting is an error, so a job can never checkpoint to a machine-local folder.
     """
+    current = spark.sparkContext.getCheckpointDir()
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None)
+    if current is not None and not configured:
+        return current
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
     if spark.sparkContext.getCheckpointDir() is None:
