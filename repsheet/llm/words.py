@@ -48,7 +48,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 _POWERS = _powers(_BASE, PIECE + 1)
 _INVERSES = _powers(_INVERSE, PIECE + 1)
-_BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 @dataclass
@@ -67,7 +67,7 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
-    def hashes(self, codes: np.ndarray = _BYTE_CODES) -> np.ndarray:
+    def hashes(self, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
         """A 64-bit hash of each word. ``codes`` gives each byte's part; bytes with equal codes count as equal."""
         out = np.zeros(len(self.start), np.uint64)
         at = 0
