@@ -23,8 +23,13 @@ SLICE_BYTES = 4 << 20
 _BASE = 0x9E3779B97F4A7C15  # odd and 5 modulo 8: its powers repeat only after 2**62 steps
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-SPACE = np.zeros(256, bool)
-SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Kinds of bytes, for words between ASCII white space ...
+WORD = np.ones(256, np.uint8)
+WORD[[9, 10, 11, 12, 13, 32]] = 0
+# ... for runs of letters and digits ...
+LETTERS = np.array([c >= 128 or chr(c).isalnum() for c in range(256)], np.uint8)
+# ... and for these and runs of punctuation
+MARKS = np.where(WORD == 0, 0, 2 - LETTERS).astype(np.uint8)
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -59,6 +64,7 @@ class Words:
     start: np.ndarray  # first byte of each word
     end: np.ndarray  # byte after each word
     first: np.ndarray
+    offsets: np.ndarray  # first byte of each text, and the end
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -105,20 +111,20 @@ def _buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def words(texts: pa.Array, breaks: np.ndarray = SPACE) -> Words:
-    """The words of a string array. ``breaks`` marks the bytes that separate words."""
+def words(texts: pa.Array, kinds: np.ndarray = WORD) -> Words:
+    """The words of a string array: runs of bytes of one kind. Bytes of kind 0 belong to no word."""
     data, offsets = _buffer(texts)
-    inside = np.zeros(len(data) + 2, bool)
-    np.logical_not(breaks[data], out=inside[1:-1])
+    inside = np.zeros(len(data) + 2, np.uint8)
+    inside[1:-1] = kinds[data]
     change = inside[1:] != inside[:-1]
-    starts, ends = inside[1:] & change, inside[:-1] & change
+    starts, ends = (inside[1:] != 0) & change, (inside[:-1] != 0) & change
     # a word also ends where its text ends
     cut = offsets[1:-1]
-    cut = cut[inside[cut] & inside[cut + 1]] if len(cut) else cut
+    cut = cut[(inside[cut] != 0) & (inside[cut + 1] != 0)]
     starts[cut] = True
     ends[cut] = True
     start, end = np.flatnonzero(starts), np.flatnonzero(ends)
-    return Words(data, start, end, np.searchsorted(start, offsets))
+    return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
 def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
