@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repsheet.llm.tables import corpus_table, texts_of
+from repsheet.llm.tables import corpus_table, texts_of, with_marks
 from repsheet.llm.words import slices, words
 from repsheet.operators.ranges import checkpointed
 
@@ -98,6 +98,27 @@ def _aligned(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Recor
                                           pa.array(gone, pa.list_(pa.int32()))], ["doc_id", "version", "gone"])
 
 
+def find_shared_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The lines to delete: ``doc_id``, ``version`` (``xxhash64`` of the text) and ``gone``, their numbers from 0 on."""
+    known = texts_of(docs).withColumn("version", F.xxhash64("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
+    hashed = checkpointed(known.mapInArrow(
+        _line_hashes, "doc_id bigint, version bigint, lines array<bigint>, numbers array<int>, sizes array<int>").distinct())
+    held = hashed.select("doc_id", "version", F.explode("lines").alias("line"))
+    first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    partners = held.join(first, "line").filter("first < doc_id").select("doc_id", "version", "first").distinct()
+    early = hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("early"))
+    gone = partners.join(early, "first").join(hashed, ["doc_id", "version"]).select(
+        "doc_id", "version", "early", "lines", "numbers", "sizes").mapInArrow(
+        lambda it: _aligned(it, least_words), "doc_id bigint, version bigint, gone array<int>")
+    return gone.groupBy("doc_id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+
+
+def without_lines(text: Column, gone: Column) -> Column:
+    """``text`` without the lines whose numbers are in ``gone``; a null ``gone`` deletes nothing."""
+    kept = F.filter(F.split(text, "\n", -1), lambda line, at: ~F.array_contains(gone, at))
+    return F.when(gone.isNull(), text).otherwise(F.array_join(kept, "\n"))
+
+
 def remove_shared_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Delete from each document the blocks of lines that align with a document of smaller id.
 
@@ -109,28 +130,11 @@ def remove_shared_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> Data
         has no lines and stays null. A row without an id is kept whole and removes nothing. Rows of equal id don't
         remove each other's lines.
     """
-    docs = texts_of(docs).withColumn("version", F.xxhash64("text"))
-    known = docs.filter("doc_id IS NOT NULL")
-    hashed = checkpointed(known.filter("text IS NOT NULL").distinct().mapInArrow(
-        _line_hashes, "doc_id bigint, version bigint, lines array<bigint>, numbers array<int>, sizes array<int>"))
-    held = hashed.select("doc_id", "version", F.posexplode("lines").alias("at", "line"))
-    first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter(
-        "first < last")
-    shared = held.join(first, "line").filter("first < doc_id")
-    partners = shared.select("doc_id", "version", "first").distinct()
-    early = hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("early"))
-    gone = partners.join(early, "first").join(hashed, ["doc_id", "version"]).select(
-        "doc_id", "version", "early", "lines", "numbers", "sizes").mapInArrow(
-        lambda it: _aligned(it, least_words), "doc_id bigint, version bigint, gone array<int>")
-    gone = gone.groupBy("doc_id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
-    lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda line, at: ~F.array_contains("gone", at))
-    cut = docs.withColumnsRenamed({"doc_id": "_id", "version": "_version"}).join(
-        gone, (F.col("_id") == F.col("doc_id")) & (F.col("_version") == F.col("version")), "left")
-    return cut.select(
-        F.col("_id").alias("doc_id"), F.coalesce(F.when(F.col("text").isNotNull(), F.size(lines)), F.lit(0)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.array_size("gone"), F.lit(0)).cast("bigint").alias("n_removed"),
-        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"))
+    marked = with_marks(texts_of(docs), find_shared_lines(docs, least_words))
+    text, gone = F.col("row.text"), F.col("gone")
+    breaks = F.length(text) - F.length(F.translate(text, "\n", ""))
+    return marked.select("row.doc_id", F.coalesce(breaks + 1, F.lit(0)).cast("bigint").alias("n_lines"),
+                         F.coalesce(F.array_size(gone), F.lit(0)).cast("bigint").alias("n_removed"), without_lines(text, gone).alias("text"))
 
 
 def shared_lines(spark: SparkSession, location: str) -> DataFrame:
