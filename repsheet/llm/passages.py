@@ -26,6 +26,7 @@ from repsheet.llm.words import mix, rolling, slices, words
 
 WINDOW = 50
 BLOCK = 5
+SETTLED = 1 << 62
 
 
 def _anchors(hashes: np.ndarray, owner: np.ndarray, counts: np.ndarray, window: int, block: int) -> tuple:
@@ -70,7 +71,11 @@ def _index(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterat
 
 
 def _around(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
-    """All windows that hold a hit. ``least`` is the smallest document of the batch with the same window."""
+    """All windows that hold a hit.
+
+    ``place`` has the start of the window in its low half and the document's version in the other; it is negative if an
+    earlier document of the same batch has the window.
+    """
     for batch in batches:
         for part in slices(batch):
             found = words(part["text"])
@@ -96,10 +101,9 @@ def _around(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Itera
             # a window known to have an earlier holder needs no comparison: its key is made its own
             settled = least < doc
             key = np.where(settled, mix(key + start.astype(np.uint64) + mix(doc.astype(np.uint64))), key)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(doc), part["version"].take(pa.array(of)),
-                 pa.array((start - found.first[of]).astype(np.int32)), pa.array(least)],
-                ["key", "doc_id", "version", "start", "least"])
+            place = (part["version"].to_numpy()[of].astype(np.int64) << 32) + start - found.first[of]
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(np.where(settled, place - SETTLED, place))],
+                                             ["key", "doc_id", "place"])
 
 
 def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -112,6 +116,7 @@ def _without(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
                 if starts.is_valid:
                     change = np.zeros(len(own) + 1, np.int32)
                     first = starts.values.to_numpy(zero_copy_only=False)
+                    first = np.where(first < 0, first + SETTLED, first)
                     first = first[first >> 32 == version] & 0xFFFFFFFF
                     np.add.at(change, first, 1)
                     np.add.at(change, first + window, -1)
@@ -137,7 +142,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
     """
     if not 0 < 2 * block <= window + 1:
         raise ValueError("block must be positive and at most half of window")
-    docs = texts_of(docs).withColumn("version", F.hash("text"))
+    docs = texts_of(docs).withColumn("version", F.abs(F.hash("text") % (1 << 29)))
     known = docs.filter("doc_id IS NOT NULL")
     probes = known.mapInArrow(lambda it: _probes(it, window, block), "key bigint, doc_id bigint, at int")
     index = known.mapInArrow(lambda it: _index(it, window, block), "key bigint, doc_id bigint, places array<int>")
@@ -147,13 +152,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         F.transform("first.places", lambda at: F.struct(F.col("first.doc_id").alias("doc_id"), at.alias("at"))))).alias("hit"))
     hits = places.groupBy(F.col("hit.doc_id").alias("doc_id")).agg(F.collect_set("hit.at").alias("hits"))
     around = known.join(hits, "doc_id").mapInArrow(
-        lambda it: _around(it, window, block), "key bigint, doc_id bigint, version int, start int, least bigint")
-    repeats = around.withColumn("least", F.min("least").over(Window.partitionBy("key"))).filter("least < doc_id")
+        lambda it: _around(it, window, block), "key bigint, doc_id bigint, place bigint")
+    repeats = around.withColumn("least", F.min("doc_id").over(Window.partitionBy("key"))).filter("least < doc_id OR place < 0")
     # rows of one id are told apart by their texts
-    starts = repeats.groupBy("doc_id").agg(F.collect_list(F.expr("shiftleft(bigint(version), 32) + start")).alias("starts"))
+    starts = repeats.groupBy("doc_id").agg(F.collect_list("place").alias("starts"))
     unnamed = docs.filter("doc_id IS NULL").withColumn("starts", F.lit(None).cast("array<bigint>"))
-    return known.join(starts, "doc_id", "left").unionByName(unnamed).mapInArrow(
-        lambda it: _without(it, window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
+    # the rows are put together only here, so that both joins above read one exchange of the texts
+    named, unnamed = (rows.mapInArrow(lambda it: _without(it, window), "doc_id bigint, n_words bigint, n_removed bigint, text string")
+                      for rows in (known.join(starts, "doc_id", "left"), unnamed))
+    return named.union(unnamed)
 
 
 def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
