@@ -60,7 +60,9 @@ def assign_ids(df: DataFrame, order: list[str], start: Column | int, out: str, g
     the order and are the same on every rerun, unlike ``monotonically_increasing_id``.
     """
     start = F.lit(start) if isinstance(start, int) else start
-    sliced = df.repartitionByRange(groups, *order).withColumn("_g", F.spark_partition_id())
+    # The slices are cut at sampled boundaries, which another evaluation would draw anew: they are stored once, so that
+    # sizes and row numbers speak of the same slices.
+    sliced = checkpointed(df.repartitionByRange(groups, *order).withColumn("_g", F.spark_partition_id()))
     numbered = sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_g").orderBy(*order)))
     sizes = numbered.groupBy("_g").agg(F.count("*").alias("_size"))
     offsets = sizes.withColumn(

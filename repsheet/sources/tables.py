@@ -63,16 +63,20 @@ class Tables:
         return F.broadcast(target) if self._row_counts[name] <= BROADCAST_MAX_ROWS else target
 
 
-def table_path(location: str, name: str) -> str:
-    """Path of one table below ``location``: ``<location>/<name>.parquet`` or a ``<name>`` folder."""
-    single = os.path.join(location, f"{name}.parquet")
-    if "://" in location or os.path.exists(single):
-        return single
-    return os.path.join(location, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system that the session reads."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def table_path(spark: SparkSession, location: str, name: str) -> str:
+    """Path of one table below ``location``: ``<location>/<name>.parquet``, or the folder ``<name>`` that jobs write."""
+    single, folder = os.path.join(location, f"{name}.parquet"), os.path.join(location, name)
+    return folder if not path_exists(spark, single) and path_exists(spark, folder) else single
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(location, name))
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(spark, location, name))
 
 
 def load_tables(spark: SparkSession, location: str) -> Tables:

@@ -34,3 +34,10 @@ def test_assign_ids_follow_order_without_gaps(spark):
     rows = sorted(assign_ids(df, ["batch_id", "seq"], 100, "new_id", groups=7).collect(),
                   key=lambda r: (r.batch_id, r.seq))
     assert [r.new_id for r in rows] == list(range(101, 101 + len(rows)))
+
+
+def test_assign_ids_of_many_rows_are_unique(spark):
+    """Enough rows for the boundaries of the slices to be sampled."""
+    df = spark.range(1_200_000, numPartitions=12).select((F.col("id") * 7919 % 1_200_007).alias("k"))
+    got = assign_ids(df, ["k"], 0, "new_id").agg(F.count_distinct("new_id"), F.min("new_id"), F.max("new_id")).first()
+    assert tuple(got) == (1_200_000, 1, 1_200_000)
