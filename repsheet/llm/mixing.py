@@ -113,7 +113,8 @@ def mix_sources(laid: DataFrame, block: int = BLOCK, shard: int = SHARD) -> Data
         F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block")).withColumn(
         "first_word", F.greatest(begin - F.col("start"), F.lit(0))).withColumn(
         "n_words", F.least(end - F.col("start"), F.col("size")) - F.col("first_word")).drop("size")
-    return slots(laid, block, shard).join(pieces, ["place", "block"]).drop("block")
+    # written out from a row for each source, the slots look small to the optimizer, which would broadcast them
+    return slots(laid, block, shard).hint("merge").join(pieces, ["place", "block"]).drop("block")
 
 
 def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
