@@ -93,7 +93,9 @@ def slots(laid: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
     sources = sources.withColumn("first", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).withColumn(
         "all", F.sum("slots").over(Window.partitionBy())).filter("slots > 0")
     # numbers are spread over all tasks in runs of the length of a shard, then written out there
-    runs = sources.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / shard)))).repartition("place", "run")
+    tasks = int(laid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = sources.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / shard)))).repartition(
+        tasks, "place", "run")
     numbers = runs.withColumn("n", F.explode(F.sequence(
         F.col("run") * shard, F.least(F.col("slots"), (F.col("run") + 1) * shard) - 1)))
     at = permuted(F.col("first") + F.col("n"), F.col("all"))
