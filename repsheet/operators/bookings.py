@@ -85,7 +85,17 @@ def resolve_names(t: Tables, cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _stored_sessions(trainings: DataFrame) -> DataFrame:
+def _stored_sessions(trainings: DataFrame, requests: DataFrame, minutes: int) -> DataFrame:
+    """Stored sessions that can block a request: those from the first requested start to ``minutes`` after the last.
+
+    The bounds are literals, so that the scan skips the files and row groups of other periods.
+    """
+    span = requests.agg(F.min("starts_at").alias("lo"), F.max("starts_at").alias("hi")).first()
+    if span.lo is None:
+        trainings = trainings.limit(0)
+    else:
+        trainings = trainings.filter(F.col("starts_at").between(
+            ts_literal(span.lo), ts_literal(span.hi + dt.timedelta(minutes=minutes))))
     return trainings.select(
         F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("long").alias("seq"), "coach_id", "member_id",
         "starts_at", F.lit(True).alias("_stored"), F.coalesce("virtual", F.lit(False)).alias("_virtual_flag"),
@@ -99,7 +109,7 @@ def stored_conflicts(t: Tables, rows: DataFrame, cfg: StudioConfig = DEFAULT) ->
     """
     probe = rows.select(*ORDER, "coach_id", "member_id", "starts_at", F.lit(False).alias("_stored"),
                         F.lit(False).alias("_virtual_flag"), F.lit(False).alias("_virtual_null"))
-    both = probe.unionByName(_stored_sessions(t.trainings))
+    both = probe.unionByName(_stored_sessions(t.trainings, rows, max(cfg.coach_busy_minutes, cfg.member_busy_minutes)))
     stored = F.col("_stored")
     both = frame_aggregate(both, ["coach_id", "member_id"], "starts_at", 0, cfg.member_busy_minutes * MIN,
                            {"stored_duplicate": F.count(F.when(stored, 1))})
@@ -121,7 +131,7 @@ def _conflict(dup: Column, coach: Column, member: Column) -> Column:
 
 def booking_conflicts(t: Tables, resolved: DataFrame, cfg: StudioConfig = DEFAULT) -> DataFrame:
     """First booking rule each resolved row breaks against stored sessions, or 'free'."""
-    rows = resolved.filter((F.col("outcome") == "ok") & F.col("starts_at").isNotNull())
+    rows = checkpointed(resolved.filter((F.col("outcome") == "ok") & F.col("starts_at").isNotNull()))
     counts = stored_conflicts(t, rows, cfg)
     return rows.join(counts, ORDER).select(
         *ORDER, "coach_id", "member_id", "starts_at",
@@ -310,41 +320,51 @@ def members_with_notices(t: Tables, notices: DataFrame) -> DataFrame:
 
 @dataclass
 class ImportResult:
-    """Outcome rows plus the changed tables of an import; ``tables`` replaces the inputs that changed."""
+    """Outcome rows plus the changed tables of an import; ``tables`` replaces the inputs that changed, and
+    ``sessions`` and ``charges`` are the rows that it adds."""
 
     outcomes: DataFrame
     tables: Tables
     notices: DataFrame
+    sessions: DataFrame | None = None
+    charges: DataFrame | None = None
+
+
+def last_id(table: DataFrame, column: str) -> int:
+    """The highest id in use, 0 in an empty table."""
+    return table.agg(F.coalesce(F.max(column), F.lit(0)).alias("m")).first().m
 
 
-def _new_sessions(t: Tables, admission: DataFrame) -> DataFrame:
+def new_sessions(t: Tables, admission: DataFrame) -> DataFrame:
+    """Accepted rows with a ``training_id`` that follows those in use, in arrival order."""
     accepted = admission.filter(F.col("outcome") == "accepted")
-    first = t.trainings.agg(F.coalesce(F.max("training_id"), F.lit(0)).alias("m"))
-    start = F.lit(first.first().m)
-    return assign_ids(accepted, ORDER, start, "training_id")
+    return assign_ids(accepted, ORDER, last_id(t.trainings, "training_id"), "training_id")
+
+
+def bill_charges(t: Tables, sessions: DataFrame, bills: DataFrame) -> DataFrame:
+    """Bills as new charges linked to their sessions, with (batch_id, seq) in front."""
+    linked = bills.join(sessions.select(*ORDER, "training_id", "username"), ORDER)
+    return assign_ids(linked, ORDER, last_id(t.charges, "charge_id"), "charge_id").select(
+        *ORDER, "charge_id", "member_id", F.date_format("sold_at", "yyyy-MM-dd HH:mm:ss").alias("sold_at"), "amount",
+        "username", "training_id",
+        F.array(F.struct(F.col("line_code").alias("code"), F.col("line_qty").alias("qty"))).cast(LINES)
+        .alias("products"),
+        F.array().cast(LINES).alias("packs"))
 
 
 def import_calendar(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> ImportResult:
     """Import calendar rows as sessions: clean, match names, admit in order, bill postpaid members and renew the
     plans of prepaid members whose credit runs out. Returns outcomes and the new tables."""
     admission = booking_admission(t, cfg)
-    sessions = checkpointed(_new_sessions(t, admission))
+    sessions = checkpointed(new_sessions(t, admission))
     new_trainings = sessions.select(*RAW_SCHEMAS["trainings"].fieldNames())
-    bills = session_billing(t, admission, cfg).join(sessions.select(*ORDER, "training_id", "username"), ORDER)
-    max_charge = t.charges.agg(F.coalesce(F.max("charge_id"), F.lit(0)).alias("m")).first().m
-    bills = assign_ids(bills, ORDER, max_charge, "charge_id")
-    bill_charges = bills.select(
-        "charge_id", "member_id", F.date_format("sold_at", "yyyy-MM-dd HH:mm:ss").alias("sold_at"), "amount",
-        "username", "training_id",
-        F.array(F.struct(F.col("line_code").alias("code"), F.col("line_qty").alias("qty"))).cast(LINES)
-        .alias("products"),
-        F.array().cast(LINES).alias("packs"))
+    bills = checkpointed(bill_charges(t, sessions, session_billing(t, admission, cfg)))
 
     prepaid = t.members.filter(F.col("prepaid")).select("member_id")
     imported = sessions.join(prepaid, "member_id", "left_semi").select(*ORDER, "member_id")
     renewals = checkpointed(auto_renewals(t, imported, cfg))
-    n_bills = bills.count()
-    renewal_rows = renewal_charges(t, renewals, as_of, max_charge + n_bills)
+    first_free = last_id(t.charges, "charge_id") + bills.count()
+    renewal_rows = renewal_charges(t, renewals, as_of, first_free)
     notices = renewal_notices(t, renewals, as_of, cfg)
 
     # which imported session triggered a renewal: the j-th session of a member renews when R(j) > R(j - 1)
@@ -363,12 +383,13 @@ def import_calendar(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT)
                 F.lit(counts.ok).cast("long").alias("success_count"),
                 F.lit(counts["all"] - counts.ok).cast("long").alias("error_count"))
     )
+    new_charges = bills.drop(*ORDER).unionByName(renewal_rows)
     tables = t.with_tables(
         trainings=t.trainings.unionByName(new_trainings),
-        charges=t.charges.unionByName(bill_charges).unionByName(renewal_rows),
+        charges=t.charges.unionByName(new_charges),
         members=members_with_notices(t, notices),
     )
-    return ImportResult(outcomes, tables, notices)
+    return ImportResult(outcomes, tables, notices, new_trainings, new_charges)
 
 
 def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -> ImportResult:
@@ -382,7 +403,7 @@ def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -
     reqs = requests.dropDuplicates(ORDER)
     probe = reqs.select(*ORDER, "coach_id", "member_id", "starts_at", F.lit(False).alias("_stored"),
                         F.lit(False).alias("_virtual_flag"), F.lit(False).alias("_virtual_null"))
-    both = probe.unionByName(_stored_sessions(t.trainings))
+    both = probe.unionByName(_stored_sessions(t.trainings, reqs, cfg.member_busy_minutes))
     in_person_stored = F.col("_stored") & (~F.col("_virtual_flag") | F.col("_virtual_null"))
     both = frame_aggregate(both, ["coach_id"], "starts_at", 0, width, {"_sc": F.count(F.when(in_person_stored, 1))})
     both = frame_aggregate(both, ["member_id"], "starts_at", 0, width, {"_sm": F.count(F.when(in_person_stored, 1))})
@@ -401,9 +422,9 @@ def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -
     outcomes = checkpointed(decided.join(members, "member_id", "left").select(
         *ORDER, "coach_id", "member_id", "starts_at", F.coalesce("virtual", F.lit(False)).alias("virtual"),
         "accepted", charge_amount.cast(MONEY).alias("charge_amount")))
-    sessions = _new_sessions(t, outcomes.withColumn("outcome", F.when(F.col("accepted"), "accepted")))
-    max_charge = t.charges.agg(F.coalesce(F.max("charge_id"), F.lit(0)).alias("m")).first().m
-    bills = assign_ids(sessions.filter(F.col("charge_amount").isNotNull()), ORDER, max_charge, "charge_id").select(
+    sessions = new_sessions(t, outcomes.withColumn("outcome", F.when(F.col("accepted"), "accepted")))
+    billed = sessions.filter(F.col("charge_amount").isNotNull())
+    bills = assign_ids(billed, ORDER, last_id(t.charges, "charge_id"), "charge_id").select(
         "charge_id", "member_id", F.date_format("starts_at", "yyyy-MM-dd HH:mm:ss").alias("sold_at"),
         F.col("charge_amount").alias("amount"), F.lit(None).cast("string").alias("username"), "training_id",
         F.array().cast(LINES).alias("products"), F.array().cast(LINES).alias("packs"))
@@ -411,7 +432,7 @@ def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -
                                     F.lit(None).cast("boolean").alias("attended"), "virtual")
     tables = t.with_tables(trainings=t.trainings.unionByName(new_trainings),
                            charges=t.charges.unionByName(bills))
-    return ImportResult(outcomes, tables, outcomes.limit(0))
+    return ImportResult(outcomes, tables, outcomes.limit(0), new_trainings, bills)
 
 
 def record_attendance(t: Tables, marks: DataFrame, cfg: StudioConfig = DEFAULT) -> DataFrame:
@@ -448,17 +469,22 @@ def trainings_with_attendance(t: Tables, marked: DataFrame) -> DataFrame:
         F.when(F.col("_hit"), F.col("_v")).otherwise(F.col("virtual")).alias("virtual"))
 
 
-def purge_coach_sessions(t: Tables, name_text: str, start: dt.date, end: dt.date) -> ImportResult:
-    """Delete the sessions of the coach whose name contains ``name_text`` (lowest id if several) starting in
-    ``[start 00:00, end 00:00]``, and the charges that billed them, without restocking.
+def coach_sessions(t: Tables, name_text: str, start: dt.datetime | dt.date, end: dt.datetime | dt.date) -> DataFrame:
+    """Sessions (training_id, coach_id) from ``start`` to ``end``, both included, of the coach whose name contains
+    ``name_text`` (lowest id if several)."""
+    coach = (t.coaches.filter(F.instr(F.col("name"), F.lit(name_text)) > 0)
+             .agg(F.min("coach_id").alias("coach_id")).filter(F.col("coach_id").isNotNull()))
+    return (t.trainings.filter(F.col("starts_at").between(ts_literal(start), ts_literal(end)))
+            .join(F.broadcast(coach), "coach_id").select("training_id", "coach_id"))
+
+
+def purge_coach_sessions(t: Tables, name_text: str, start: dt.datetime | dt.date,
+                         end: dt.datetime | dt.date) -> ImportResult:
+    """Delete a coach's sessions (see ``coach_sessions``) and the charges that billed them, without restocking.
 
     Outcomes: kind ('training' or 'charge'), id, coach_id per removed record.
     """
-    coach = (t.coaches.filter(F.instr(F.col("name"), F.lit(name_text)) > 0)
-             .agg(F.min("coach_id").alias("coach_id")).filter(F.col("coach_id").isNotNull()))
-    removed = (t.trainings.join(coach, "coach_id")
-               .filter(F.col("starts_at").between(ts_literal(start), ts_literal(end))))
-    removed = checkpointed(removed.select("training_id", "coach_id"))
+    removed = checkpointed(coach_sessions(t, name_text, start, end))
     charges = t.charges.join(removed, "training_id").select("charge_id", "coach_id")
     outcomes = removed.select(F.lit("training").alias("kind"), F.col("training_id").alias("id"), "coach_id") \
         .unionByName(charges.select(F.lit("charge").alias("kind"), F.col("charge_id").alias("id"), "coach_id"))
@@ -467,3 +493,21 @@ def purge_coach_sessions(t: Tables, name_text: str, start: dt.date, end: dt.date
         charges=t.charges.join(removed.select("training_id"), "training_id", "left_anti"),
     )
     return ImportResult(outcomes, tables, outcomes.limit(0))
+
+
+def week_of(as_of: dt.datetime) -> tuple[dt.datetime, dt.datetime]:
+    """First and last moment of the ISO week that holds ``as_of``."""
+    monday = dt.datetime.combine(as_of.date() - dt.timedelta(days=as_of.weekday()), dt.time())
+    return monday, monday + dt.timedelta(days=7, microseconds=-1)
+
+
+def purge_coach_charges(t: Tables, name_text: str, start: dt.datetime | dt.date,
+                        end: dt.datetime | dt.date) -> tuple[DataFrame, DataFrame]:
+    """Delete only the charges that billed a coach's sessions (see ``coach_sessions``); the sessions stay.
+
+    Returns (charge_id, training_id, coach_id, amount per removed charge; the remaining charges).
+    """
+    sessions = coach_sessions(t, name_text, start, end)
+    removed = checkpointed(t.charges.join(sessions, "training_id").select(
+        "charge_id", "training_id", "coach_id", "amount"))
+    return removed, t.charges.join(removed.select("charge_id"), "charge_id", "left_anti")

@@ -47,7 +47,7 @@ def render_statements(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT
     pending = F.when(F.col("pending_note"), F.format_string("\nSesiones pendientes por pagar: %d", F.col("pending")))
     body = F.concat_ws(
         "\n",
-        F.format_string("Hola %s,", first_name),
+        F.concat(F.lit("Hola"), F.coalesce(F.concat(F.lit(" "), first_name), F.lit("")), F.lit(",")),
         F.lit(f"Este es su estado de cuenta de {period}."),
         F.format_string("Saldo anterior: %s", format_pesos("opening")),
         F.format_string("Compras del mes: %s", format_pesos("purchases")),
@@ -63,12 +63,8 @@ def render_statements(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT
                      F.lit(f"Estado de cuenta {period}").alias("subject"), body.alias("body"))
 
 
-def statement_run(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Outbox of rendered statements and the members table with updated sent flags and times."""
-    outbox = render_statements(t, as_of, cfg)
-    flags = sent_flag_update(t, as_of).select("member_id", F.col("statement_sent").alias("_f"),
-                                              F.col("statement_sent_at").alias("_at"))
-    cols = [F.col("_f").alias("statement_sent") if c == "statement_sent" else
-            F.col("_at").alias("statement_sent_at") if c == "statement_sent_at" else F.col(c)
-            for c in t.members.columns]
-    return outbox, t.members.join(flags, "member_id").select(cols)
+def members_with_sent_flags(t: Tables, as_of: dt.datetime) -> DataFrame:
+    """The members table with the sent flags and times of a statement run at ``as_of``."""
+    flags = sent_flag_update(t, as_of).drop("changed")
+    rest = t.members.drop("statement_sent", "statement_sent_at")
+    return rest.join(flags, "member_id").select(t.members.columns)

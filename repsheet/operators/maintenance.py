@@ -76,11 +76,67 @@ def delete_members(t: Tables, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     return outcomes, t.members.join(wanted, "member_id", "left_anti")
 
 
+# Table and key column of each kind of record that the desk deletes by key.
+DELETABLE = {"coach": ("coaches", "coach_id"), "product": ("products", "product_code"), "pack": ("packs", "pack_code"),
+             "payment": ("payments", "payment_id"), "session": ("trainings", "training_id")}
+
+
+def delete_records(t: Tables, keys: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Delete records by ``keys`` (entity, record_key as text); keys compare exactly and nothing cascades.
+
+    Returns (entity, record_key, removed per distinct key; the remaining rows per table).
+    """
+    wanted = keys.filter(F.col("record_key").isNotNull()).select("entity", "record_key").distinct()
+    held, remaining = None, {}
+    for entity, (name, key) in DELETABLE.items():
+        table = getattr(t, name).withColumn("record_key", F.col(key).cast("string"))
+        gone = wanted.filter(F.col("entity") == entity).select("record_key")
+        remaining[name] = table.join(gone, "record_key", "left_anti").drop("record_key")
+        present = table.join(gone, "record_key", "left_semi").select(
+            F.lit(entity).alias("entity"), "record_key", F.lit(True).alias("removed")).distinct()
+        held = present if held is None else held.unionByName(present)
+    outcomes = wanted.join(held, ["entity", "record_key"], "left").withColumn(
+        "removed", F.coalesce("removed", F.lit(False)))
+    return outcomes, remaining
+
+
+def upsert_team(t: Tables, coaches: DataFrame, staff: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Create and edit coaches and desk users (one request per key); invalid requests change nothing.
+
+    A coach edit replaces the record and also needs a colour; an edit of a desk user replaces the email only. Returns
+    (entity, record_key, outcome, missing, and email and role as stored afterwards; merged coaches; merged staff).
+    """
+    def judged(batch: DataFrame, stored: DataFrame, key: str, new: list[str], edit: list[str]) -> DataFrame:
+        known = stored.select(key, F.struct(*stored.columns).alias("stored"))
+        out = batch.join(known, key, "left")
+        exists = F.col("stored").isNotNull()
+        out = out.withColumn("missing", F.when(exists, _missing(batch, edit, False)).otherwise(_missing(batch, new, False)))
+        valid = F.size("missing") == 0
+        return out.withColumn("outcome", F.when(valid & exists, "updated").when(valid, "inserted")
+                              .when(exists, "kept").otherwise("rejected"))
+
+    fields = ["name", "email", "address", "phone"]
+    c = judged(coaches, t.coaches, "coach_id", fields, [*fields, "color"])
+    s = judged(staff, t.staff, "username", ["username", "email"], ["username", "email"])
+    valid = F.col("outcome").isin("updated", "inserted")
+    email = F.when(valid, F.col("email")).otherwise(F.col("stored.email"))
+    role = F.coalesce("stored.role", F.when(F.col("outcome") == "inserted", F.col("role")))
+    outcomes = c.select(F.lit("coach").alias("entity"), F.col("coach_id").alias("record_key"), "outcome", "missing",
+                        email.alias("email"), F.lit(None).cast("string").alias("role")).unionByName(
+        s.select(F.lit("staff").alias("entity"), F.col("username").alias("record_key"), "outcome", "missing",
+                 email.alias("email"), role.alias("role")))
+    new_coaches = c.filter(valid).select(t.coaches.columns)
+    new_staff = s.filter(valid).select("username", "email", role.alias("role"))
+    return (outcomes,
+            t.coaches.join(new_coaches.select("coach_id"), "coach_id", "left_anti").unionByName(new_coaches),
+            t.staff.join(new_staff.select("username"), "username", "left_anti").unionByName(new_staff))
+
+
 def post_payments(t: Tables, batch: DataFrame, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> tuple[
         DataFrame, DataFrame]:
     """Post desk payments; a missing or empty date becomes ``as_of`` cut to the minute. Nothing is rejected.
 
-    Returns (outcomes with paid_at_text, parsed paid_at and defaulted flag; payments with the batch appended).
+    Returns (outcomes with paid_at_text, parsed paid_at and defaulted flag; the batch as rows of payments).
     """
     sent = F.col("paid_at").isNotNull() & (F.col("paid_at") != "")
     text = F.when(sent, F.col("paid_at")).otherwise(F.lit(as_of.strftime("%Y-%m-%d %H:%M")))
@@ -88,9 +144,8 @@ def post_payments(t: Tables, batch: DataFrame, as_of: dt.datetime, cfg: StudioCo
     outcomes = posted.select("payment_id", "member_id", "amount", "paid_at_text",
                              parse_text_timestamp("paid_at_text", cfg.time_zone).alias("paid_at"), "defaulted",
                              "method")
-    appended = t.payments.unionByName(posted.select(
-        "payment_id", "member_id", "amount", F.col("paid_at_text").alias("paid_at"), "username", "method"))
-    return outcomes, appended
+    return outcomes, posted.select(
+        "payment_id", "member_id", "amount", F.col("paid_at_text").alias("paid_at"), "username", "method")
 
 
 def _history_rows(changes: DataFrame, code: str, value_cols: list[str]) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repsheet.config import REPORT_RANGE_END, REPORT_RANGE_START
 from repsheet.operators import accounts as ops
+from repsheet.operators.ranges import checkpointed
 from repsheet.plans.sqltext import text_ts
+from repsheet.sources.sinks import export_report, run_folder
 from repsheet.sources.tables import load_tables
 
 
@@ -38,9 +40,11 @@ def session_credit(spark: SparkSession, location: str) -> DataFrame:
     return ops.session_credit(load_tables(spark, location))
 
 
-def debtor_report(spark: SparkSession, location: str) -> DataFrame:
-    """All-time debtors with the prepaid members' session status."""
-    return ops.debtor_report(load_tables(spark, location))
+def debtor_report(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """All-time debtors with the prepaid members' session status; exported as JSON lines to the run's folder."""
+    report = checkpointed(ops.debtor_report(load_tables(spark, location)))
+    export_report(report, f"{run_folder(spark, 'debtor-report', output)}/debtors")
+    return report
 
 
 def debtor_report_ranged(spark: SparkSession, location: str, start: dt.date = REPORT_RANGE_START,

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from repsheet.config import REPORT_AS_OF
 from repsheet.operators import bookings as ops
+from repsheet.operators.ranges import checkpointed
 from repsheet.plans.sqltext import text_ts
-from repsheet.sources.sinks import write_tables
+from repsheet.sources.sinks import write_run
 from repsheet.sources.tables import load_tables
 
 CLEAN_COLUMNS = ["batch_id", "seq", "trainer_text", "client_name", "starts_at", "attended", "virtual"]
@@ -34,16 +35,28 @@ def booking_conflicts(spark: SparkSession, location: str) -> DataFrame:
     return ops.booking_conflicts(t, ops.resolve_names(t, ops.clean_calendar_rows(t.calendar_rows)))
 
 
-def booking_admission(spark: SparkSession, location: str) -> DataFrame:
-    """Outcome of every calendar row when admitted in arrival order."""
-    return ops.booking_admission(load_tables(spark, location)).select(
-        "batch_id", "seq", "coach_id", "member_id", "starts_at", "outcome")
+def booking_admission(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Outcome of every calendar row when admitted in arrival order.
+
+    Adds the accepted sessions and writes how many rows succeeded and failed (``counts``) to the run's folder.
+    """
+    t = load_tables(spark, location)
+    admission = ops.booking_admission(t)
+    accepted = F.count_if(F.col("outcome") == "accepted")
+    counts = admission.agg(accepted.alias("success_count"), (F.count("*") - accepted).alias("error_count"))
+    write_run(spark, "admission", output, counts=counts,
+              trainings_added=ops.new_sessions(t, admission).select(t.trainings.columns))
+    return admission.select("batch_id", "seq", "coach_id", "member_id", "starts_at", "outcome")
 
 
-def session_billing(spark: SparkSession, location: str) -> DataFrame:
-    """Bills of accepted imported sessions of postpaid members."""
+def session_billing(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Bills of accepted imported sessions of postpaid members; adds them to the charges."""
     t = load_tables(spark, location)
-    return ops.session_billing(t, ops.booking_admission(t))
+    admission = ops.booking_admission(t)
+    bills = checkpointed(ops.session_billing(t, admission))
+    charges = ops.bill_charges(t, ops.new_sessions(t, admission), bills)
+    write_run(spark, "billing", output, charges_added=charges.select(t.charges.columns))
+    return bills
 
 
 def last_session_pack(spark: SparkSession, location: str) -> DataFrame:
@@ -55,11 +68,11 @@ def calendar_import(spark: SparkSession, location: str, as_of: dt.datetime = REP
                     output: str | None = None) -> DataFrame:
     """Import calendar rows as sessions, bill postpaid members and renew prepaid plans.
 
-    With ``output`` the changed tables and the notice outbox are written there (a new folder; inputs untouched).
+    Adds the sessions and charges and writes the members' notice times and the notice outbox to the run's folder.
     """
     result = ops.import_calendar(load_tables(spark, location), as_of)
-    if output:
-        write_tables(result.tables, output, outbox=result.notices.filter(F.col("notice")))
+    write_run(spark, "calendar-import", output, trainings_added=result.sessions, charges_added=result.charges,
+              members=result.tables.members, outbox=result.notices.filter("notice"))
     return result.outcomes
 
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from repsheet.operators import maintenance as ops
+from repsheet.sources.sinks import write_run
 from repsheet.sources.tables import load_tables
 
 
@@ -18,19 +17,13 @@ def validate_records(spark: SparkSession, location: str) -> DataFrame:
 def typed_ingest(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     """Read the twelve raw tables with fixed schemas, parse every text date and count the results per column.
 
-    With ``output`` (a new folder) the typed tables, the quarantine of rows with unusable dates and the counts are
-    written there.
+    The typed tables (``typed/<table>``), the quarantine of rows with unusable dates and the counts are written to the
+    run's folder.
     """
     t = load_tables(spark, location)
-    counts = ops.parse_counts(t)
-    if output:
-        for name, df in ops.typed_tables(t).items():
-            df.write.mode("errorifexists").parquet(os.path.join(output, "typed", name))
-        ops.quarantine(t).write.mode("errorifexists").parquet(os.path.join(output, "quarantine"))
-        counts.write.mode("errorifexists").parquet(os.path.join(output, "parse_counts"))
-    return counts
-
-
+    typed = {f"typed/{name}": df for name, df in ops.typed_tables(t).items()}
+    folder = write_run(spark, "ingest", output, quarantine=ops.quarantine(t), parse_counts=ops.parse_counts(t), **typed)
+    return spark.read.parquet(f"{folder}/parse_counts")
 
 
 # Reference SQL (DuckDB) of the maintenance jobs, used by the tests.

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repsheet.config import REPORT_AS_OF
 from repsheet.operators import statements as ops
+from repsheet.operators.mailing import members_with_sent_flags, render_statements
 from repsheet.plans.sqltext import r0, text_ts
+from repsheet.sources.sinks import write_run
 from repsheet.sources.tables import load_tables
 
 
@@ -72,9 +74,12 @@ def monthly_statements(spark: SparkSession, location: str, as_of: dt.datetime =
     return ops.monthly_statements(load_tables(spark, location), as_of)
 
 
-def sent_flag_update(spark: SparkSession, location: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
-    """Sent flags and times after a statement run."""
-    return ops.sent_flag_update(load_tables(spark, location), as_of)
+def sent_flag_update(spark: SparkSession, location: str, as_of: dt.datetime = REPORT_AS_OF,
+                     output: str | None = None) -> DataFrame:
+    """Sent flags and times after a statement run; writes the members."""
+    t = load_tables(spark, location)
+    write_run(spark, "sent-flags", output, members=members_with_sent_flags(t, as_of))
+    return ops.sent_flag_update(t, as_of)
 
 
 def account_detail(spark: SparkSession, location: str, as_of: dt.datetime = REPORT_AS_OF) -> DataFrame:
@@ -269,15 +274,12 @@ SELECT member_id, flag, new_at, (flag IS DISTINCT FROM old_flag) OR (new_at IS D
 
 def statement_mailing(spark: SparkSession, location: str, as_of: dt.datetime = REPORT_AS_OF,
                       output: str | None = None) -> DataFrame:
-    """Render the month's statements into an outbox and, with ``output``, write it and the updated members."""
-    from repsheet.operators.mailing import statement_run
-    from repsheet.sources.sinks import write_tables
-
+    """Render the month's statements into an outbox, written with the updated members to the run's folder."""
     t = load_tables(spark, location)
-    outbox, members = statement_run(t, as_of)
-    if output:
-        write_tables(t.with_tables(members=members), output, outbox=outbox, only=["members"])
-    return outbox
+    folder = write_run(spark, "statements", output, outbox=render_statements(t, as_of),
+                       members=members_with_sent_flags(t, as_of))
+    return spark.read.parquet(f"{folder}/outbox")
+
 
 BALANCE_STATUS_SQL = f"""
 SELECT m.member_id, mr.closing,

@@ -73,7 +73,7 @@ def test_payment_posting_defaults_blank_dates(spark):
         dict(payment_id=1, member_id="m", amount=10, paid_at=""),
         dict(payment_id=2, member_id="m", amount=10, paid_at=" "),
         dict(payment_id=3, member_id="m", amount=10, paid_at="2025-07-01 10:00")]}).payments
-    outcomes, appended = ops.post_payments(t, batch, dt.datetime(2025, 7, 15, 12, 0, 47))
+    outcomes, posted = ops.post_payments(t, batch, dt.datetime(2025, 7, 15, 12, 0, 47))
     got = {r.payment_id: (r.paid_at_text, r.defaulted) for r in outcomes.collect()}
     assert got == {1: ("2025-07-15 12:00", True), 2: (" ", False), 3: ("2025-07-01 10:00", False)}
-    assert appended.count() == 3
+    assert posted.count() == 3
