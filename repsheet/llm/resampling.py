@@ -3,8 +3,9 @@
 Texts are sets of hashed n-grams: words, runs of punctuation, and one n-gram that stands for many words said twice in a row.
 Two generative models say how likely a document has each n-gram: one from labelled documents of the wanted kind, one
 from all documents. The log-ratio of the two, summed over a document, is its importance weight. Only n-grams that the
-target avoids count, so that no document outweighs others by being long or by rare words. Documents are then drawn
-without replacement in proportion to their weights: each log-weight gets Gumbel noise, and the k largest are the sample.
+target avoids beyond chance count, so that no document outweighs others, or falls behind them, by being long or by rare
+words. The limit between alike and unlike is fitted on labelled documents kept out of the target model.
+Documents are then drawn without replacement in proportion to their weights: each log-weight gets Gumbel noise, and the k largest are the sample.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from repsheet.operators.ranges import checkpointed
 
 BUCKETS = 1 << 20
 LABELLED = 20_000  # most labelled documents that the target model and the limit are fitted on, of each kind
+HELD = 5  # one wanted document in so many is kept out of the target model, for the limit
 PRIOR = 2.0  # documents credited with an n-gram in both models, so that rare ones say little
+PRIOR_SHARE = 0.001  # the same as a share of the target, if more: copies of one document make its words look avoided
 MARGIN = 0.7  # log-ratios up to this are taken for chance
+CHANCE = 1e-3  # odds at which an n-gram may be so rare in the target by chance and still count
 STUTTER = 10  # a text has many if more than one word in so many repeats the one before
 SHARPNESS = 8.0
 FINE = 4096  # steps in which the k-th largest key is searched
@@ -60,6 +64,17 @@ def _labelled(labels: DataFrame, wanted: Column, most: int) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
+def log_ratios(every: np.ndarray, target: np.ndarray, prior: float, margin: float = MARGIN) -> np.ndarray:
+    """Log-ratios of n-grams found in ``every`` documents, ``target`` of which are wanted; 0 if that may be chance."""
+    share = target.sum() / max(1.0, every.sum())
+    usual, rest = every * share, every - target
+    with np.errstate(divide="ignore", invalid="ignore"):
+        # Chernoff's bound on the odds of so few wanted documents among all that have the n-gram
+        odds = np.where(target > 0, target * np.log(usual / target), 0) + np.where(rest > 0, rest * np.log((every - usual) / rest), 0)
+    rare = (target < usual) & (odds < np.log(CHANCE))
+    return np.where(rare, np.minimum(0, np.log((target + prior) / (usual + prior)) + margin), 0).astype(np.float32)
+
+
 def fit_ratios(docs: DataFrame, target_ids: DataFrame, prior: float = PRIOR, margin: float = MARGIN) -> np.ndarray:
     """For each bucket, the log-ratio of its probability in the target model and in the model of all documents."""
     chosen = F.broadcast(target_ids.select(F.col("doc_id").alias("_target")))  # at most LABELLED ids
@@ -70,8 +85,7 @@ def fit_ratios(docs: DataFrame, target_ids: DataFrame, prior: float = PRIOR, mar
     every, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     every[counts["bucket"].to_numpy()] = counts["every"].to_numpy()
     target[counts["bucket"].to_numpy()] = counts["target"].to_numpy()
-    usual = every * (target.sum() / max(1.0, every.sum()))
-    return np.minimum(0, np.log((target + prior) / (usual + prior)) + margin).astype(np.float32)
+    return log_ratios(every, target, max(prior, PRIOR_SHARE * target_ids.count()), margin)
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -89,8 +103,11 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
         scores, "doc_id bigint, version bigint, log_weight double")
 
 
-def fit_limit(weighed: DataFrame, good_ids: DataFrame, bad_ids: DataFrame) -> float:
-    """The log-weight that best parts labelled good documents from bad ones; errors of either kind count alike."""
+def fit_limit(weighed: DataFrame, good_ids: DataFrame, bad_ids: DataFrame, each: int = 1) -> float:
+    """The log-weight that best parts labelled good documents from bad ones; errors of either kind count alike.
+
+    :param each: how many good documents each of ``good_ids`` stands for.
+    """
     ids = F.broadcast(good_ids.withColumn("good", F.lit(1)).union(bad_ids.withColumn("good", F.lit(0))))
     rows = weighed.join(ids, "doc_id").select("log_weight", "good").toArrow()  # at most twice LABELLED
     score, good = rows["log_weight"].to_numpy(), rows["good"].to_numpy()
@@ -99,7 +116,7 @@ def fit_limit(weighed: DataFrame, good_ids: DataFrame, bad_ids: DataFrame) -> fl
     order = np.argsort(score, kind="stable")
     score, good = score[order], good[order]
     # rejecting the first i documents
-    wrong = np.append(0, np.cumsum(good)) + np.append(np.cumsum((1 - good)[::-1])[::-1], 0)
+    wrong = np.append(0, each * np.cumsum(good)) + np.append(np.cumsum((1 - good)[::-1])[::-1], 0)
     i = len(wrong) - 1 - int(wrong[::-1].argmin())
     return float(score[0] - 1 if i == 0 else score[-1] + 1 if i == len(score) else (score[i - 1] + score[i]) / 2)
 
@@ -137,8 +154,8 @@ def gumbel_top(weighed: DataFrame, k: int, seed: int = 7) -> DataFrame:
 def quality_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED, sharpness: float = SHARPNESS) -> DataFrame:
     """Draw as many documents as resemble the labelled good ones.
 
-    The target are documents labelled good and not toxic. A limit that parts them from the other labelled documents is
-    fitted to the weights; documents above it are all equally likely, and those below it fall off with ``sharpness``.
+    The target are documents labelled good and not toxic. A limit that parts those kept out of the target model from the
+    other labelled documents is fitted to the weights; documents above it are all equally likely, and those below it fall off with ``sharpness``.
 
     :param docs: has ``doc_id`` and ``text``; other columns are ignored.
     :param labels: ``doc_id``, ``quality`` (1: good) and ``toxic`` (1: toxic); rows with a null in any are ignored.
@@ -149,8 +166,9 @@ def quality_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED, sha
     """
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
     good_ids, bad_ids = checkpointed(_labelled(labels, good, most)), checkpointed(_labelled(labels, ~good, most))
-    weighed = checkpointed(weigh(docs, fit_ratios(docs, good_ids)))
-    limit = fit_limit(weighed, good_ids, bad_ids)
+    held = F.pmod(F.xxhash64("doc_id", F.lit("held")), F.lit(HELD)) == 0
+    weighed = checkpointed(weigh(docs, fit_ratios(docs, good_ids.filter(~held))))
+    limit = fit_limit(weighed, good_ids.filter(held), bad_ids, HELD)
     k = weighed.filter(F.col("log_weight") >= limit).count()
     return gumbel_top(weighed.withColumn("log_weight", sharpness * F.least(F.lit(0.0), F.col("log_weight") - limit)), k)
 

@@ -26,6 +26,23 @@ def test_good_documents_are_drawn(spark):
     assert {5000, 5001, None} <= ids
 
 
+def test_long_documents_are_drawn_like_short_ones(spark):
+    """Made-up texts from a large vocabulary, some of them long; those with signs are unwanted. A third is labelled."""
+    dice = random.Random(5)
+    rows, labels, long = [], [], set()
+    for i in range(900):
+        bad, size = i % 7 == 0, 5000 if i % 10 == 1 else 60
+        text = " ".join(f"w{int(20_000 ** dice.random())}" for _ in range(size))
+        rows.append((i, text + " $$$" if bad else text))
+        if i % 3 == 0:
+            labels.append((i, int(not bad), 0))
+        elif size > 60 and not bad:
+            long.add(i)
+    drawn = quality_sample(spark.createDataFrame(rows, "doc_id long, text string"),
+                           spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    assert len(long) > 40 and len(long - {r.doc_id for r in drawn.collect()}) <= 0.05 * len(long)
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "c")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
