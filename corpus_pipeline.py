@@ -19,6 +19,8 @@ from repsheet.llm.resampling import quality_sample
 from repsheet.llm.tables import corpus_table, with_marks
 from repsheet.session import ensure_checkpoint_dir
 
+SIMILAR = 80  # per cent of shingles in common from which on documents are near duplicates
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that resemble those labelled good and not toxic."""
@@ -37,7 +39,7 @@ def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, once; and all without an id."""
-    kept = near_duplicates(docs).filter("kept AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("first")).distinct()
+    kept = near_duplicates(docs, SIMILAR).filter("kept AND doc_id IS NOT NULL").select("doc_id", F.lit(True).alias("first")).distinct()
     rows = with_marks(docs.filter("doc_id IS NOT NULL"), kept).filter("first")
     once = Window.partitionBy("row.doc_id").orderBy(F.xxhash64("row.text"))
     return rows.withColumn("n", F.row_number().over(once)).filter("n = 1").select("row.*").union(docs.filter("doc_id IS NULL"))

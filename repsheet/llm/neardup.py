@@ -14,7 +14,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,8 @@ from repsheet.operators.ranges import checkpointed
 SHINGLE = 5
 PERCENT = 85
 HASHES = 512
-BANDS, ROWS = 24, 6  # misses a pair of similarity 0.85 with odds of 1 in 80,000
+ROWS = 6  # hashes of a band
+UNMET = 1 / 80_000  # odds at which a pair at the threshold shares no band
 BATCH = 64
 MISS = 1e-4
 BLOCK = 512  # documents of a bucket that are compared together
@@ -48,7 +49,13 @@ def shingle_sets(found: Words, length: int) -> list[np.ndarray]:
     return out
 
 
-def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def bands_for(percent: int) -> int:
+    """Bands that a pair of ``percent`` % similarity needs to share one, but for odds of ``UNMET``; as many as there are hashes for."""
+    alike = (max(1, percent) / 100) ** ROWS
+    return 1 if alike >= 1 else min(HASHES // ROWS, ceil(log(UNMET) / log(1 - alike)))
+
+
+def _signatures(batches: Iterator[pa.RecordBatch], length: int, bands_each: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets = shingle_sets(words(part["text"]), length)
@@ -66,15 +73,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                 least = np.empty((len(some), HASHES), np.uint32)
                 for k in range(HASHES):
                     least[:, k] = np.minimum.reduceat(short * _FACTORS[k] + _SHIFTS[k], at)
-                keys = np.empty((len(some), BANDS), np.uint64)
-                for k in range(BANDS):
+                keys = np.empty((len(some), bands_each), np.uint64)
+                for k in range(bands_each):
                     keys[:, k] = rolling(np.append(least[:, k * ROWS:(k + 1) * ROWS].astype(np.uint64),
                                                    np.full((len(some), 1), k, np.uint64), 1).ravel(), ROWS + 1)[::ROWS + 1]
                 signs8 = (mix(least.astype(np.uint64)) & np.uint64(255)).astype(np.uint8)
                 place = np.full(part.num_rows, -1)
                 place[some] = np.arange(len(some))
                 where = pa.array(place, mask=place < 0)
-                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * BANDS),
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(len(some) + 1, dtype=np.int32) * bands_each),
                                                  pa.array(keys.view(np.int64).ravel())).take(where)
                 signs = pa.array([x.tobytes() for x in signs8], pa.binary()).take(where)
             yield pa.RecordBatch.from_arrays(
@@ -160,9 +167,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         nothing. Rows of one id are one document. A row without an id is linked with nothing, kept, and has no component.
     """
     docs = texts_of(docs)
-    needed = least_matches(percent, miss)
+    needed, bands = least_matches(percent, miss), bands_for(percent)
     signed = checkpointed(docs.mapInArrow(
-        lambda it: _signatures(it, shingle),
+        lambda it: _signatures(it, shingle, bands),
         "doc_id bigint, n_shingles bigint, same_a bigint, same_b bigint, bands array<bigint>, signature binary"))
     filled = signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
     # one document for each different set

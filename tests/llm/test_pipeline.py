@@ -29,6 +29,15 @@ def test_stages(spark, tmp_path):
     assert len(set(clean) - set(ids)) <= 6  # the quality sample may pass over a few
 
 
+def test_near_copies_from_four_fifths_on(spark):
+    """Made-up documents, and copies with four other words: 176 of 216 shingles are in both, or 81 %."""
+    dice = random.Random(2)
+    texts = [[f"w{dice.randrange(3000)}" for _ in range(200)] for _ in range(40)]
+    copies = [[f"new{i}" if i % 50 == 25 else w for i, w in enumerate(own)] for own in texts]
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts + copies)], "doc_id long, text string")
+    assert {r.doc_id for r in pipeline.keep_one_of_each_group(spark, docs, "").collect()} == set(range(40))
+
+
 def test_no_rows(spark, tmp_path):
     for name, kind in {"documents": "doc_id long, text string, lang string, source string, n_chars long",
                        "labels": "doc_id long, quality int, toxic int", "benchmark": "item_id long, text string"}.items():
