@@ -3,6 +3,8 @@
 Lines are rarely shared by chance, so documents that overlap are found through the hashes of their lines: each line that
 also stands in an earlier document names the first of these as a partner to align with. The rarer the line, the fewer
 documents it pairs; but even a line found in a third of all documents gives each of them one partner, never all others.
+The lines of a copied block may first stand in different documents, none of which holds the block. So the shortest runs of
+lines that have enough words to be deleted name partners too; each line of such a block is in one of its runs.
 
 Two documents are aligned as in a patience diff: lines that occur once in both are matched, the longest increasing run
 of matches is kept, and each match grows over equal lines before and after it. The blocks that align are deleted from
@@ -21,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repsheet.llm.tables import corpus_table, texts_of, with_marks
-from repsheet.llm.words import slices, words
+from repsheet.llm.words import slices, spans, words
 from repsheet.operators.ranges import checkpointed
 
 LEAST_WORDS = 10  # of an aligned block
@@ -46,6 +48,23 @@ def _line_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "version", "lines", "numbers", "sizes"])
 
 
+def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The hash of each line, and of the shortest runs of lines with ``least`` words that start or end at each."""
+    for batch in batches:
+        lines = batch["lines"].flatten().to_numpy().view(np.uint64)
+        counts = batch["lines"].value_lengths().to_numpy()
+        owner, last = np.repeat(np.arange(len(counts)), counts), np.cumsum(counts)
+        total, at = np.append(0, np.cumsum(batch["sizes"].flatten().to_numpy(), dtype=np.int64)), np.arange(len(lines))
+        end = np.searchsorted(total, total[:-1] + max(1, least))
+        start = np.searchsorted(total, total[1:] - max(1, least), "right") - 1
+        ahead, back = (end <= last[owner]) & (end > at + 1), (start >= (last - counts)[owner]) & (start < at)
+        runs = np.unique(np.stack([np.append(at[ahead], start[back]), np.append(end[ahead], at[back] + 1)]), axis=1)
+        own = pa.array(np.append(owner, owner[runs[0]]))
+        keys = np.append(lines, spans(lines, runs[0], runs[1]))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(own), batch["version"].take(own), pa.array(keys.view(np.int64))],
+                                         ["doc_id", "version", "line"])
+
+
 def align(early: list, late: list) -> list[tuple[int, int]]:
     """Blocks ``(start, end)`` of ``late`` that align with ``early``, in order."""
     once_early, once_late = Counter(early), Counter(late)
@@ -103,7 +122,8 @@ def find_shared_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     known = texts_of(docs).withColumn("version", F.xxhash64("text")).filter("doc_id IS NOT NULL AND text IS NOT NULL")
     hashed = checkpointed(known.mapInArrow(
         _line_hashes, "doc_id bigint, version bigint, lines array<bigint>, numbers array<int>, sizes array<int>").distinct())
-    held = hashed.select("doc_id", "version", F.explode("lines").alias("line"))
+    held = hashed.select("doc_id", "version", "lines", "sizes").mapInArrow(
+        lambda it: _keys(it, least_words), "doc_id bigint, version bigint, line bigint")
     first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     partners = held.join(first, "line").filter("first < doc_id").select("doc_id", "version", "first").distinct()
     early = hashed.select(F.col("doc_id").alias("first"), F.col("lines").alias("early"))

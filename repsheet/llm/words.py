@@ -145,6 +145,12 @@ def rolling(hashes: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
+def spans(hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run ``hashes[start:end]``, whatever its length and place."""
+    sums = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(hashes) + 1)[:-1], dtype=np.uint64))
+    return mix((sums[end] - sums[start]) * _powers(_INVERSE, len(hashes) + 1)[start])
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each part has about ``limit`` bytes of text; a longer text stands alone."""
     if not batch.num_rows:

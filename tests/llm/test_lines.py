@@ -30,3 +30,12 @@ def test_blocks_go_from_the_later_document(spark):
         (4, 1, 0, ""), (None, 3, 0, text(1, 2, 3)), (8, 3, 0, text(4, 5) + "\n"), (6, 2, 0, text(8, 9))], key=str)
     assert got.filter("doc_id = 9").first().n_removed == 2
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_block_whose_lines_first_stand_elsewhere(spark):
+    """Made-up lines of six words; each line of the copied block also stands alone in an earlier document."""
+    line = lambda k: " ".join(f"l{k}w{i}" for i in range(6))
+    text = lambda *ks: "\n".join(map(line, ks))
+    rows = [(1, text(1, 11)), (2, text(12, 2, 13)), (3, text(3)), (4, text(14, 1, 2, 3, 15)), (5, text(16, 1, 2, 3, 17))]
+    got = remove_shared_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == dict(rows) | {5: text(16, 17)}
