@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and units after a number are replaced by a
 placeholder of their type, and what they said is kept beside it as the slot's value. Windows of the template are joined
-by hash with those of the benchmark. A match counts only if the slots agree: wherever the item repeats a value, so must
+by hash with those of the benchmark. Texts are read in three ways, each joined by itself: with names only inside sentences,
+with every capitalised word as a name, so that "Ann" may also start a sentence, and as plain words, for copies in any case
+and for items that are mostly numbers or names. A match counts only if the slots agree: wherever the item repeats a value, so must
 the document, and where it has different ones, so must the document. "Ann has 3 pens, Bob has 3" is thus found as
 "Eve has 7 pens, Tom has 7", but not as "Eve has 7 pens, Tom has 2".
 """
@@ -10,6 +12,7 @@ the document, and where it has different ones, so must the document. "Ann has 3
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ SHARE = 0.8  # of an item's words that a document must hold
 KEYS = 4_000_000  # windows of the benchmark up to which they are sent to all tasks, as 8 bytes each
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hours minutes seconds days weeks months years "
          "percent usd eur dollars euros cents meters metres miles inches feet grams pounds liters litres").split()
+INSIDE, ANYWHERE, PLAIN = range(3)  # where names are slots; PLAIN: no slots at all
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
@@ -34,17 +38,19 @@ def _hashes(texts: list[str]) -> np.ndarray:
 _UNITS = np.sort(_hashes(UNITS))
 
 
-def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(texts: pa.Array, way: int = INSIDE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of the template words, the hashed value of each slot (0 for a plain word), and the text of each."""
     found = words(texts, LETTERS)
     if not len(found.start):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     plain, owner = found.hashes(BYTE_CODES[LOWER]), found.owner()
+    if way == PLAIN:
+        return plain, np.zeros(len(plain), np.int64), owner
     first, before = found.data[found.start], found.data[np.maximum(found.start - 1, 0)]
     follows = np.append(False, owner[1:] == owner[:-1])
     gap = found.start - np.append(0, found.end[:-1])
     number = (first >= 48) & (first <= 57)
-    name = (first >= 65) & (first <= 90) & follows & (gap == 1) & (before == 32)
+    name = (first >= 65) & (first <= 90) & ((way == ANYWHERE) | (follows & (gap == 1) & (before == 32)))
     unit = follows & np.append(False, number[:-1]) & np.isin(plain, _UNITS)
     kind = np.select([unit, number, name], [UNIT, NUMBER, NAME], np.uint64(0))
     # "3.14", "1,000" and "Ada Lovelace" fill one slot
@@ -62,12 +68,12 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, keys: np.ndarray |
     A text that is shorter has one window, all of it. ``keys``: the hashes that are wanted, sorted, or None for all.
     """
     for batch in batches:
-        for part in slices(batch):
-            hashes, values, owner = template(part["text"])
+        for part, way in product(slices(batch), (INSIDE, ANYWHERE, PLAIN)):
+            hashes, values, owner = template(part["text"], way)
             counts = np.bincount(owner, minlength=part.num_rows)
             first = np.append(0, np.cumsum(counts))
             for size in range(1, length + 1):
-                key = rolling(hashes, size)
+                key = rolling(hashes, size) ^ np.uint64(way)
                 if not len(key):
                     break
                 at = np.arange(len(key)) if size == length or name == "doc_id" else first[:-1][counts == size]
@@ -83,9 +89,9 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, keys: np.ndarray |
                 ends = np.append(0, np.cumsum((slots != 0).sum(1))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(key[at].view(np.int64)), part[name].take(pa.array(owner[at])),
-                     pa.array((at - first[owner[at]]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32)),
+                     pa.array((at - first[owner[at]]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), way, np.int32)),
                      pa.array(counts[owner[at]].astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(slots[slots != 0]))],
-                    ["key", name, "at", "size", "length", "slots"])
+                    ["key", name, "at", "size", "way", "length", "slots"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
@@ -97,10 +103,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shar
     :param benchmark: has ``item_id`` and ``text``.
     :param share: how much of an item must be found, with slots that agree.
     :return: for each document and item found: ``doc_id``, ``item_id``, ``share`` of the item's words, and ``changed``,
-        whether slots have other values. Rows of equal id count as one document or item. Rows without an id or text,
-        and items in which no window is at least half plain words, are never found.
+        whether slots have other values. Rows of equal id count as one document or item. Rows without an id or text
+        are never found; items in which no window is at least half plain words are found only word for word.
     """
-    kinds = "key bigint, {} bigint, at int, size int, length int, slots array<bigint>"
+    kinds = "key bigint, {} bigint, at int, size int, way int, length int, slots array<bigint>"
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text")).filter(
         "item_id IS NOT NULL").mapInArrow(lambda it: _windows(it, window, None, "item_id"), kinds.format("item_id"))
     few = items.select("key").distinct().limit(KEYS + 1).toArrow()["key"].to_numpy()
@@ -108,17 +114,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shar
     keys = docs.sparkSession.sparkContext.broadcast(np.sort(few.view(np.uint64)) if len(few) <= KEYS else None)
     found = texts_of(docs).filter("doc_id IS NOT NULL").mapInArrow(
         lambda it: _windows(it, window, keys.value, "doc_id"), kinds.format("doc_id"))
-    both = found.withColumnsRenamed({"at": "there", "slots": "said", "length": "_length"}).join(items, ["key", "size"])
+    both = found.withColumnsRenamed({"at": "there", "slots": "said", "length": "_length"}).join(items, ["key", "size", "way"])
     # words found at one distance belong to one copy of the item; its slots must agree as a whole
-    copies = both.withColumn("shift", F.col("there") - F.col("at")).groupBy("doc_id", "item_id", "shift").agg(
+    copies = both.withColumn("shift", F.col("there") - F.col("at")).groupBy("doc_id", "item_id", "way", "shift").agg(
         F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("size") - 1)))).alias("words"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("slots", "said")))).alias("pairs"), F.max("length").alias("length"))
     distinct = lambda name: F.size(F.array_distinct(F.col("pairs")[name]))
     agree = (distinct("slots") == F.size("pairs")) & (distinct("said") == F.size("pairs"))
     changed = F.exists("pairs", lambda pair: pair["slots"] != pair["said"])
-    held = copies.filter(agree).groupBy("doc_id", "item_id").agg(
+    held = copies.filter(agree).groupBy("doc_id", "item_id", "way").agg(
         (F.size(F.array_distinct(F.flatten(F.collect_list("words")))) / F.max("length")).alias("share"), F.max(changed).alias("changed"))
-    return held.filter(F.col("share") >= share)
+    return held.filter(F.col("share") >= share).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("changed").alias("changed"))
 
 
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:

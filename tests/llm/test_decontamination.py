@@ -20,6 +20,16 @@ def test_slots_must_agree(spark):
     assert sorted((r.doc_id, r.item_id, r.changed) for r in got if r.doc_id != 7) == [(1, 10, False), (2, 10, True)]
 
 
+def test_names_at_sentence_starts_and_copies_in_any_case(spark):
+    """Made-up questions."""
+    pens = "{} has {} red pens. {} has {} blue pens. How many pens do they have?"
+    trip = "Yesterday Ann met Bob and Eve in Rome, then Tom and Ida in Oslo."
+    docs = [(1, pens.format("Bob", 7, "Eve", 2)), (2, "so " + trip.lower()), (3, trip.upper()), (4, "It is 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9.")]
+    items = [(1, pens.format("Tom", 3, "Ann", 5)), (2, trip), (3, "1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9")]
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.changed) for r in got.collect()} == {(1, 1, True), (2, 2, False), (3, 2, False), (4, 3, False)}
+
+
 def test_planted_items(spark):
     """Made-up texts in which every fifth document holds an item."""
     dice = random.Random(2)
