@@ -8,23 +8,28 @@ unless a stored session or an earlier accepted row blocks it:
 * member busy: a session of the same member starts in ``[s, s + 74 min]``.
 
 Windows look forward only. A rejected row blocks nothing, so admission is order-dependent along two keys at once
-and no single partitioning decides it. ``admit_in_order`` resolves it in rounds: every round accepts the rows that
-no earlier undecided or accepted row can block and rejects the rows an accepted row blocks. The earliest undecided
-row is always settled, so the rounds end; each round is checkpointed so a lost executor never replays the history.
+and no single partitioning decides it. ``admit_in_order`` links rows that can block each other. Rows without links are
+accepted, and each group of linked rows, usually a few hours of one coach, is settled in order by one task, many groups
+in parallel. Should a group be too large for a task, it is settled in rounds: every round accepts the rows that no earlier
+undecided or accepted row can block and rejects the rows an accepted row blocks.
 Entries exported again (same coach, member and start) are collapsed first: only the earliest copy can be accepted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_left, insort
+from collections import defaultdict
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repsheet.config import DEFAULT, StudioConfig
-from repsheet.functions.dates import minute_floor, parse_text_timestamp, ts_literal
+from repsheet.functions.dates import epoch_seconds, minute_floor, parse_text_timestamp, ts_literal
 from repsheet.operators.accounts import session_credit
+from repsheet.operators.groups import by_group, components
 from repsheet.operators.lines import pack_session_sizes
 from repsheet.operators.matching import substring_matches
 from repsheet.operators.ranges import assign_ids, checkpointed, frame_aggregate
@@ -33,6 +38,7 @@ from repsheet.sources.tables import Tables
 
 ORDER = ["batch_id", "seq"]
 MIN = 60
+GROUP_ROWS = 50_000  # linked requests that one task settles
 
 
 def _ord() -> Column:
@@ -150,11 +156,8 @@ class BlockRule:
     blocker: Column | None = None
 
 
-def admit_in_order(candidates: DataFrame, rules: list[BlockRule], ts: str = "starts_at") -> DataFrame:
-    """Greedy admission in ``(batch_id, seq)`` order: a row is accepted unless an earlier accepted row blocks it.
-
-    Returns the accepted candidates (all their columns). Rounds run until no row is undecided.
-    """
+def _admit_in_rounds(candidates: DataFrame, rules: list[BlockRule], ts: str) -> DataFrame:
+    """Accepted candidates of groups of any size. The earliest undecided row is always settled, so the rounds end."""
     state = candidates.withColumn("_status", F.lit("U"))
     me = _ord()
     while True:
@@ -176,6 +179,61 @@ def admit_in_order(candidates: DataFrame, rules: list[BlockRule], ts: str = "sta
     return state.drop("_status")
 
 
+def _admitted(rows: pd.DataFrame, minutes: list[int]) -> pd.DataFrame:
+    """Settle whole groups of rows in order. ``_key0`` and ``_blocks0`` belong to the first rule, and so on."""
+    rows = rows.sort_values(ORDER)
+    starts = rows["_start"].tolist()
+    taken: dict[tuple[int, str], list[int]] = defaultdict(list)
+    keys = [rows[f"_key{i}"].tolist() for i in range(len(minutes))]
+    blocks = [rows[f"_blocks{i}"].tolist() for i in range(len(minutes))]
+    accepted = []
+    for n, start in enumerate(starts):
+        free = True
+        for i, width in enumerate(minutes):
+            others = taken[i, keys[i][n]]
+            at = bisect_left(others, start)
+            free = free and (at == len(others) or others[at] > start + width * MIN)
+        if free:
+            for i in range(len(minutes)):
+                if blocks[i][n]:
+                    insort(taken[i, keys[i][n]], start)
+        accepted.append(free)
+    return rows.loc[accepted, ORDER]
+
+
+def admit_in_order(candidates: DataFrame, rules: list[BlockRule], ts: str = "starts_at",
+                   group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Greedy admission in ``(batch_id, seq)`` order: a row is accepted unless an earlier accepted row blocks it.
+
+    Returns the accepted candidates (all their columns). Groups of more than ``group_rows`` linked rows are settled in
+    rounds, others by one task each.
+    """
+    linked = candidates.withColumn("_me", _ord())
+    for i, rule in enumerate(rules):
+        # a link to the earliest row in reach is enough: the rows between them are linked to it, too
+        linked = frame_aggregate(linked, rule.keys, ts, -rule.minutes * MIN, 0, {f"_near{i}": F.min(F.struct(ts, "_me"))})
+    linked = checkpointed(linked)
+    near = F.explode(F.array(*[F.col(f"_near{i}._me") for i in range(len(rules))]))
+    groups = checkpointed(components(linked.select(F.col("_me").alias("a"), near.alias("b"))))
+    rows = linked.join(groups, linked["_me"] == groups["node"], "left").drop("node", *[f"_near{i}" for i in range(len(rules))])
+    alone = rows.filter("component IS NULL").select(*candidates.columns)
+
+    large = groups.groupBy("component").count().filter(F.col("count") > group_rows).select("component")
+    in_groups = rows.filter("component IS NOT NULL")
+    if large.head(1):
+        in_rounds = _admit_in_rounds(in_groups.join(large, "component", "left_semi").select(*candidates.columns), rules, ts)
+        alone = alone.unionByName(in_rounds)
+        in_groups = in_groups.join(large, "component", "left_anti")
+    true = F.lit(True)
+    small = in_groups.select(
+        "component", *ORDER, epoch_seconds(ts).cast("long").alias("_start"),
+        *[F.to_json(F.struct(*rule.keys)).alias(f"_key{i}") for i, rule in enumerate(rules)],
+        *[F.coalesce(true if rule.blocker is None else rule.blocker, F.lit(False)).alias(f"_blocks{i}") for i, rule in enumerate(rules)])
+    minutes = [rule.minutes for rule in rules]
+    settled = by_group(small, "component", lambda group: _admitted(group, minutes), "batch_id long, seq long", group_rows)
+    return alone.unionByName(candidates.join(settled, ORDER, "left_semi"))
+
+
 def booking_admission(t: Tables, cfg: StudioConfig = DEFAULT) -> DataFrame:
     """Outcome of every calendar row in arrival order: no_coach, no_member, bad_time, duplicate, coach_busy,
     member_busy or accepted, with coach_id, member_id, starts_at and the cleaned attended and virtual flags."""

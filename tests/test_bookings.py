@@ -2,9 +2,11 @@
 
 import datetime as dt
 import os
+import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from repsheet.operators import bookings as ops
 from repsheet.sources.tables import load_tables, tables_from_rows
@@ -85,6 +87,28 @@ def test_rejected_rows_block_nothing(spark):
     assert got == {1: "accepted", 2: "coach_busy", 3: "accepted"}
 
 
+@pytest.mark.parametrize("group_rows", [3, ops.GROUP_ROWS])
+def test_groups_and_rounds_match_sequential_model(spark, group_rows):
+    """Made-up requests over two busy days: chains of overlapping sessions across midnight, some that block nobody."""
+    dice = random.Random(5)
+    start = dt.datetime(2025, 3, 5, 12)
+    rows = [dict(batch_id=dice.randrange(5), seq=i, coach_id=f"c{dice.randrange(6)}", member_id=f"m{dice.randrange(60)}",
+                 starts_at=start + dice.randrange(36 * 60) * MIN, virtual=dice.choice([True, False, None])) for i in range(500)]
+    rows.sort(key=lambda r: (r["batch_id"], r["seq"]))
+    accepted = []
+    for r in rows:
+        reach = [a for a in accepted if not a["virtual"] and a["starts_at"] >= r["starts_at"]]
+        if not any(a["coach_id"] == r["coach_id"] and a["starts_at"] <= r["starts_at"] + 59 * MIN
+                   or a["member_id"] == r["member_id"] and a["starts_at"] <= r["starts_at"] + 74 * MIN for a in reach):
+            accepted.append(r)
+    df = spark.createDataFrame([tuple(r.values()) for r in rows], "batch_id long, seq long, coach_id string, member_id string, "
+                               "starts_at timestamp_ntz, virtual boolean")
+    in_person = ~F.coalesce(F.col("virtual"), F.lit(False))
+    rules = [ops.BlockRule(("coach_id",), 59, in_person), ops.BlockRule(("member_id",), 74, in_person)]
+    got = ops.admit_in_order(df, rules, group_rows=group_rows).select("batch_id", "seq").collect()
+    assert sorted(map(tuple, got)) == [(r["batch_id"], r["seq"]) for r in accepted]
+
+
 def test_admission_matches_sequential_model(spark, sf001):
     t = load_tables(spark, sf001)
     got = ops.booking_admission(t).toPandas()
@@ -111,8 +135,6 @@ def test_names_match_by_literal_substring(spark, sf001):
 
 @pytest.mark.parametrize("credit,size,sessions,expected", [(1, 4, 5, 2), (0, 4, 1, 1), (5, 4, 3, 0), (-3, 2, 1, 1)])
 def test_renewal_count_closed_form(spark, credit, size, sessions, expected):
-    from pyspark.sql import functions as F
-
     def simulate():
         c, n = credit, 0
         for _ in range(sessions):
