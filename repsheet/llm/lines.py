@@ -6,15 +6,16 @@ documents it pairs; but even a line found in a third of all documents gives each
 The lines of a copied block may first stand in different documents, none of which holds the block. So the shortest runs of
 lines that have enough words to be deleted name partners too; each line of such a block is in one of its runs.
 
-Two documents are aligned as in a patience diff: lines that occur once in both are matched, the longest increasing run
-of matches is kept, and each match grows over equal lines before and after it. The blocks that align are deleted from
-the later document, if they have enough words to be more than a stock phrase.
+Two documents are aligned by a patience diff: lines that occur once in both are matched, the longest increasing run of
+matches is kept, each match grows over equal lines before and after it, and the gaps between matches are aligned in the
+same way. The blocks that align are deleted from the later document, if they have enough words to be more than a stock
+phrase.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ from repsheet.llm.words import slices, spans, words
 from repsheet.operators.ranges import checkpointed
 
 LEAST_WORDS = 10  # of an aligned block
+GAPS = 30  # gaps within gaps that are looked into, so that work stays in proportion to length
 
 _LINE = np.ones(256, np.uint8)
 _LINE[10] = 0
@@ -65,12 +67,12 @@ def _keys(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
                                          ["doc_id", "version", "line"])
 
 
-def align(early: list, late: list) -> list[tuple[int, int]]:
-    """Blocks ``(start, end)`` of ``late`` that align with ``early``, in order."""
+def _anchors(early: list, late: list) -> list[tuple[int, int]]:
+    """Places of lines that occur once in both, the longest run that rises in both."""
     once_early, once_late = Counter(early), Counter(late)
     place = {line: i for i, line in enumerate(early) if once_early[line] == 1}
     matches = [(place[line], j) for j, line in enumerate(late) if once_late[line] == 1 and line in place]
-    # the longest run of matches that rises in both: piles as in the card game
+    # piles as in the card game
     tops, ends, back = [], [], []
     for k, (i, _) in enumerate(matches):
         pile = bisect_left(tops, i)
@@ -80,26 +82,50 @@ def align(early: list, late: list) -> list[tuple[int, int]]:
     while k >= 0:
         run.append(matches[k])
         k = back[k]
-    if not run:
-        # nothing occurs once in both: start from the first line that both have
-        run = next(([(early.index(line), j)] for j, line in enumerate(late) if line in once_early), [])
-    run.reverse()
-    blocks, low_i, low_j = [], 0, 0
-    for n, (i, j) in enumerate(run):
-        if j < low_j:
+    return run[::-1]
+
+
+def _in_turn(early: list, late: list) -> list[tuple[int, int]]:
+    """Match each line with its next place in ``early``; for lines that all occur several times."""
+    places = defaultdict(list)
+    for i, line in enumerate(early):
+        places[line].append(i)
+    pairs, low = [], 0
+    for j, line in enumerate(late):
+        at = bisect_left(places[line], low) if line in places else 0
+        if line in places and at < len(places[line]):
+            low = places[line][at] + 1
+            pairs.append((low - 1, j))
+    return pairs
+
+
+def align(early: list, late: list) -> list[tuple[int, int]]:
+    """Blocks ``(start, end)`` of ``late`` that align with ``early``, in order."""
+    pairs, gaps = [], [(0, len(early), 0, len(late), 0)]
+    while gaps:
+        a, b, c, d, depth = gaps.pop()
+        while a < b and c < d and early[a] == late[c]:
+            pairs.append((a, c))
+            a, c = a + 1, c + 1
+        while a < b and c < d and early[b - 1] == late[d - 1]:
+            b, d = b - 1, d - 1
+            pairs.append((b, d))
+        if a == b or c == d:
             continue
-        high_i, high_j = next(((a, b) for a, b in run[n + 1:n + 2]), (len(early), len(late)))
-        a, b = i, j
-        while a > low_i and b > low_j and early[a - 1] == late[b - 1]:
-            a, b = a - 1, b - 1
-        i, j = i + 1, j + 1
-        while i < high_i and j < high_j and early[i] == late[j]:
-            i, j = i + 1, j + 1
-        if blocks and blocks[-1][1] == b and low_i == a:
-            blocks[-1] = (blocks[-1][0], j)
+        run = _anchors(early[a:b], late[c:d]) if depth < GAPS else []
+        # lines that repeat in the documents may be the only ones of their kind between two matches
+        found = [(a + i, c + j) for i, j in run or _in_turn(early[a:b], late[c:d])]
+        pairs += found
+        if run:
+            edges = [(a - 1, c - 1), *found, (b, d)]
+            gaps += [(i + 1, k, j + 1, l, depth + 1) for (i, j), (k, l) in zip(edges, edges[1:])]
+    pairs.sort()
+    blocks: list[tuple[int, int]] = []
+    for n, (i, j) in enumerate(pairs):
+        if n and pairs[n - 1] == (i - 1, j - 1):
+            blocks[-1] = (blocks[-1][0], j + 1)
         else:
-            blocks.append((b, j))
-        low_i, low_j = i, j
+            blocks.append((j, j + 1))
     return blocks
 
 

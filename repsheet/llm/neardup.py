@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repsheet.llm.components import components
+from repsheet.operators.groups import components
 from repsheet.llm.tables import corpus_table, texts_of
 from repsheet.llm.words import LOWER, Words, BYTE_CODES, mix, rolling, slices, words
 from repsheet.operators.ranges import checkpointed

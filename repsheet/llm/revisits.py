@@ -42,7 +42,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     The first that both captures have decides.
 
     :param captures: ``record_id``, ``url``, ``captured_at``, ``kind`` ("response" or "revisit"), ``headers`` (map) and
-        ``digest``. Other columns are ignored. Of captures of one instant, that with the smaller id is earlier.
+        ``digest``. Other columns are ignored. Of captures of one instant, that with the smaller id is earlier, and
+        of those with one id a response. Captures of different pages may share an id, or have none.
     :return: one row for each revisit: ``record_id``, ``url``, ``captured_at``, ``response_id``, ``state`` and
         ``headers``, those of the response with the permitted ones renewed. ``state`` is "resolved", "no response" (none
         is earlier, or the revisit has no address or time), "changed" (a validator differs) or "unchecked" (they have
@@ -51,31 +52,34 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     known = captures.select("record_id", "url", "captured_at", "kind", "digest", _lowered(F.col("headers")).alias("headers"),
                             canonical_url(F.col("url")).alias("page"), F.to_date("captured_at").alias("day"))
     response = F.when(F.col("kind") == "response", F.struct(
-        F.col("record_id").alias("id"), F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified"), "digest"))
+        F.col("record_id").alias("id"), F.col("captured_at").alias("at"), F.col("headers")["etag"].alias("etag"), F.col("headers")["last-modified"].alias("modified"), "digest"))
     timed = known.filter(F.col("page").isNotNull() & F.col("captured_at").isNotNull()).withColumn("response", response)
     # headers stay behind while captures are put in order
-    slim = timed.select("record_id", "kind", "page", "day", "captured_at", "response")
-    inside = Window.partitionBy("page", "day").orderBy("captured_at", "record_id").rowsBetween(Window.unboundedPreceding, -1)
+    slim = timed.select("record_id", "kind", "page", "day", "captured_at", "digest", "response")
+    inside = Window.partitionBy("page", "day").orderBy("captured_at", "record_id", "kind", "digest").rowsBetween(Window.unboundedPreceding, -1)
     days = slim.filter("response IS NOT NULL").groupBy("page", "day").agg(
-        F.max_by("response", F.struct("captured_at", "record_id")).alias("newest"), F.lit(True).alias("full"))
+        F.max_by("response", F.struct("captured_at", "record_id", "digest")).alias("newest"), F.lit(True).alias("full"))
     asked = slim.filter("kind = 'revisit'").select("page", "day").distinct()
     before = Window.partitionBy("page").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     carried = days.join(asked, ["page", "day"], "full").withColumn(
         "carried", F.last("newest", ignorenulls=True).over(before)).select("page", "day", "carried")
     found = slim.withColumn("latest", F.last("response", ignorenulls=True).over(inside)).filter("kind = 'revisit'").join(
-        carried, ["page", "day"]).select("record_id", "captured_at", F.coalesce("latest", "carried").alias("latest")).distinct()
+        carried, ["page", "day"]).select("page", "record_id", "captured_at", F.coalesce("latest", "carried").alias("latest")).distinct()
     bare = lambda tag: F.regexp_replace(tag, r"^\s*W/", "")
     own = F.col("headers")
     revisits = known.filter("kind = 'revisit'").alias("r").join(
-        found.alias("f"), F.col("r.record_id").eqNullSafe(F.col("f.record_id")) & (F.col("r.captured_at") == F.col("f.captured_at")), "left").select(
+        found.alias("f"), (F.col("r.page") == F.col("f.page")) & (F.col("r.captured_at") == F.col("f.captured_at"))
+        & F.col("r.record_id").eqNullSafe(F.col("f.record_id")), "left").select(
         "r.*", "latest")
     same = F.coalesce(bare(own["etag"]) == bare(F.col("latest.etag")), own["last-modified"] == F.col("latest.modified"),
                       F.col("digest") == F.col("latest.digest"))
     state = F.when(F.col("latest").isNull(), "no response").when(same, "resolved").when(~same, "changed").otherwise("unchecked")
     judged = revisits.withColumn("state", state).withColumn("response_id", F.col("latest.id"))
-    stored = known.filter("kind = 'response' AND record_id IS NOT NULL").dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("stored_id"), F.col("headers").alias("stored"))
+    stored = known.filter("kind = 'response'").groupBy("page", "record_id", "captured_at", "digest").agg(
+        F.first("headers").alias("stored")).alias("s")
     renewed = F.map_filter("headers", lambda name, _: name.isin(*RENEWED))
     merged = F.map_concat(F.map_filter("stored", lambda name, _: ~F.array_contains(F.map_keys(renewed), name)), renewed)
-    return judged.join(stored, (F.col("response_id") == F.col("stored_id")) & (F.col("state") == "resolved"), "left").select(
-        "record_id", "url", "captured_at", "response_id", "state", F.coalesce(merged, F.col("headers")).alias("headers"))
+    same_capture = (F.col("j.page") == F.col("s.page")) & (F.col("latest.at") == F.col("s.captured_at")) & F.col(
+        "latest.id").eqNullSafe(F.col("s.record_id")) & F.col("latest.digest").eqNullSafe(F.col("s.digest"))
+    return judged.alias("j").join(stored, same_capture & (F.col("state") == "resolved"), "left").select(
+        "j.record_id", "url", "j.captured_at", "response_id", "state", F.coalesce(merged, F.col("headers")).alias("headers"))

@@ -95,7 +95,7 @@ class Shard:
         for i, t in enumerate(frequent):
             part = slice(self.begin[t], self.begin[t + 1])
             self.full[i, self.docs[part]] = self.score[part]
-        self.blocks = self.full.reshape(len(frequent), -1, BLOCK).max(2)
+        self.blocks = self.full.reshape(len(frequent), -(-self.n // BLOCK), BLOCK).max(2)
         self.most = self.blocks.max(1) if len(frequent) else np.zeros(0)
 
     def search(self, at: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -130,12 +130,16 @@ def _search(batches: Iterator[pa.RecordBatch], queries: Queries, k: int, shard_w
         shard = Shard(np.concatenate([g[0] for g in gathered]), np.concatenate([g[1] for g in gathered]),
                       np.concatenate([g[2] + s for g, s in zip(gathered, shift)]), np.concatenate([g[3] for g in gathered]), queries)
         gathered.clear()
+        # so many rows hold k different documents besides the query itself, even if the most repeated ones score best
+        rows = int(np.sort(np.unique(shard.ids, return_counts=True)[1])[-(k + 1):].sum())
         query, docs, scores = [], [], []
         for i in range(len(queries.ids)):
             at = queries.at[queries.first[i]:queries.first[i + 1]]
-            # one more than wanted: the query may itself be a document
-            found, score = shard.search(at, queries.weights[at], k + 1, floor[i])
-            if len(found) > k:
+            found, score = shard.search(at, queries.weights[at], rows, floor[i])
+            best = np.sort(np.unique(found, return_index=True)[1])
+            best = best[found[best] != queries.ids[i]][:k]
+            found, score = found[best], score[best]
+            if len(found) == k:
                 floor[i] = max(floor[i], score[-1] - 1e-9)
             query.append(np.full(len(found), queries.ids[i]))
             docs.append(found)
@@ -161,7 +165,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP, shard_words: int =
     Terms are runs of letters and digits, with A-Z lower-cased. A term counts once in a query. A document with the id of
     the query isn't returned.
 
-    :param docs: has ``doc_id`` and ``text``; other columns are ignored. Rows without an id are left out.
+    :param docs: has ``doc_id`` and ``text``; other columns are ignored. Rows without an id are left out. Rows of equal id
+        are one result, with the score of the best of them.
     :param queries: has ``query_id`` and ``text``. Queries of equal id are one; those without terms find nothing.
     :param shard_words: length of the documents that are indexed together.
     :return: ``query_id``, ``rank`` from 1 on, ``doc_id`` and ``score``.
@@ -190,7 +195,8 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP, shard_words: int =
         best = docs.mapInArrow(lambda it, sent=sent: _search(it, sent.value, k, shard_words), "query_id bigint, doc_id bigint, score double")
         found = best if found is None else found.union(best)
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.filter("doc_id <> query_id").withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select(
+    found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+    return found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")
 
 

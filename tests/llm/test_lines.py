@@ -9,6 +9,7 @@ def test_alignment():
     assert align(list("aaaa"), list("aa")) == [(0, 2)]
     assert align(list("zaqaz"), list("aqb")) == [(0, 2)]
     assert align(list("ab"), list("cd")) == [] == align([], ["a"])
+    assert align(list("AxyBxyC"), list("AqxyrB")) == [(0, 1), (2, 4), (5, 6)]
     dice = random.Random(1)
     for _ in range(500):
         early, late = ([dice.randrange(12) for _ in range(dice.randrange(15))] for _ in range(2))
@@ -18,6 +19,20 @@ def test_alignment():
             low = next(i for i in range(low, len(early)) if early[i:i + b - a] == late[a:b]) + b - a
 
 
+def test_blocks_in_order_are_found_whatever_repeats_around_them():
+    """Between lines of their own, two documents share blocks of lines that repeat elsewhere."""
+    dice = random.Random(3)
+    for _ in range(200):
+        early, late, want = [], [], set()
+        for k in range(6):
+            block = [f"r{x}" for x in dice.sample(range(8), 4)]
+            early += [f"anchor{k}", f"e{k}", *block]
+            late += [f"anchor{k}", f"l{k}"]
+            want |= set(range(len(late), len(late) + 4))
+            late += block
+        assert want <= {j for a, b in align(early, late) for j in range(a, b)}
+
+
 def test_blocks_go_from_the_later_document(spark):
     """Made-up lines."""
     line = lambda k: " ".join(f"l{k}w{i}" for i in range(6))

@@ -1,6 +1,6 @@
 import random
 
-from repsheet.llm.components import components
+from repsheet.operators.groups import components
 from repsheet.llm.neardup import near_duplicates
 
 

@@ -37,6 +37,14 @@ def test_same_as_looking_back_one_by_one(spark):
     assert {r.record_id: (r.response_id, r.state) for r in got} == want and len(got) == len(want)
 
 
+def test_captures_that_share_an_id_or_have_none(spark):
+    later = START + timedelta(days=1)
+    rows = [(i, url, at, kind, {"ETag": url, "Server": url}, url, 0) for url in ("http://a.org", "http://b.org") for i in (None, 7)
+            for at, kind in ((START, "response"), (later, "revisit"))]
+    got = resolve_revisits(spark.createDataFrame(rows, KIND)).collect()
+    assert len(got) == 4 and all(r.state == "resolved" and r.headers["server"] == r.url for r in got)
+
+
 def test_headers_and_odd_rows(spark):
     later = START + timedelta(days=3)
     rows = [

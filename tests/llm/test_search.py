@@ -39,6 +39,18 @@ def test_same_as_scoring_all(spark, shard):
     assert {(r.query_id, r.rank): (r.doc_id, r.score) for r in got} == expected(docs, queries, 5)
 
 
+@pytest.mark.parametrize("shard", [1, 3_000_000])
+def test_few_repeated_and_long_documents(spark, shard):
+    """Shards in which no word is frequent, rows that occur several times, and a very long text."""
+    docs = [(i, f"alpha beta{i % 3} gamma{i}") for i in range(12)] + [(12, "alpha " * 5 + "word " * 300_000)]
+    queries = [(2, "alpha beta2 gamma2"), (50, "alpha beta1"), (51, "gamma7 word")]
+    rows = lambda name, data: spark.createDataFrame(data, f"{name} long, text string")
+    found = lambda data: {(r.query_id, r.rank): r.doc_id for r in search(rows("doc_id", data), rows("query_id", queries), 4, shard).collect()}
+    got = found(docs)
+    assert got == {at: doc for at, (doc, _) in expected(docs, queries, 4).items()}
+    assert found([d for d in docs for _ in range(3)]) == got
+
+
 def test_no_rows(spark):
     docs, queries = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "query_id"))
     assert search(docs, queries).collect() == []
