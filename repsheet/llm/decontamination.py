@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names (capitalised words inside a sentence) and units after a number are replaced by a
 placeholder of their type, and what they said is kept beside it as the slot's value. Windows of the template are joined
-by hash with those of the benchmark. Texts are read in three ways, each joined by itself: with names only inside sentences,
+by hash with those of the benchmark; where slots are dense, a window goes on until it has enough plain words to mean
+something. Texts are read in three ways, each joined by itself: with names only inside sentences,
 with every capitalised word as a name, so that "Ann" may also start a sentence, and as plain words, for copies in any case
 and for items that are mostly numbers or names. A match counts only if the slots agree: wherever the item repeats a value, so must
 the document, and where it has different ones, so must the document. "Ann has 3 pens, Bob has 3" is thus found as
@@ -20,9 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repsheet.llm.tables import corpus_table, texts_of
-from repsheet.llm.words import BYTE_CODES, LETTERS, LOWER, rolling, slices, words
+from repsheet.llm.words import BYTE_CODES, LETTERS, LOWER, slices, spans, words
 
 WINDOW = 8  # template words
+LEAST_WORDS = 5  # of an item
 SHARE = 0.8  # of an item's words that a document must hold
 KEYS = 4_000_000  # windows of the benchmark up to which they are sent to all tasks, as 8 bytes each
 UNITS = ("mm cm m km in ft yd mi mg g kg t oz lb ml l s sec min h hr hours minutes seconds days weeks months years "
@@ -62,36 +64,53 @@ def template(texts: pa.Array, way: int = INSIDE) -> tuple[np.ndarray, np.ndarray
     return np.where(slot, kind[at], plain[at]), np.where(slot, value.view(np.int64) | 1, 0), owner[at]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int, keys: np.ndarray | None, name: str) -> Iterator[pa.RecordBatch]:
-    """Windows of ``length`` template words, at least half of them plain, with the values of their slots.
+def _spans(plain: np.ndarray, owner: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the windows: ``window`` words from each on, and further until half as many are plain."""
+    first, at = np.append(0, np.cumsum(counts)), np.arange(len(plain))
+    seen = np.append(0, np.cumsum(plain))
+    end = np.maximum(at + window, np.searchsorted(seen, seen[:-1] + window // 2))
+    whole = end <= first[owner + 1]
+    return at[whole], end[whole]
 
-    A text that is shorter has one window, all of it. ``keys``: the hashes that are wanted, sorted, or None for all.
+
+def _windows(batches: Iterator[pa.RecordBatch], window: int, name: str, keys: np.ndarray | None = None,
+             short: tuple[int, ...] | None = None) -> Iterator[pa.RecordBatch]:
+    """Windows of template words, with the values of their slots.
+
+    Items that are shorter than a window have one, all of it. ``short`` are the lengths of such items, at which documents
+    have windows, too. ``keys``: the hashes that are wanted, sorted, or None for all.
     """
     for batch in batches:
         for part, way in product(slices(batch), (INSIDE, ANYWHERE, PLAIN)):
             hashes, values, owner = template(part["text"], way)
+            if not len(hashes):
+                continue
             counts = np.bincount(owner, minlength=part.num_rows)
             first = np.append(0, np.cumsum(counts))
-            for size in range(1, length + 1):
-                key = rolling(hashes, size) ^ np.uint64(way)
-                if not len(key):
-                    break
-                at = np.arange(len(key)) if size == length or name == "doc_id" else first[:-1][counts == size]
-                at = at[owner[at] == owner[at + size - 1]]
-                if keys is not None and len(keys):
-                    place = np.minimum(np.searchsorted(keys, key[at]), len(keys) - 1)
-                    at = at[keys[place] == key[at]]
-                elif keys is not None:
-                    at = at[:0]
-                slots = values[at[:, None] + np.arange(size)]
-                enough = 2 * (slots != 0).sum(1) <= size
-                at, slots = at[enough], slots[enough]
-                ends = np.append(0, np.cumsum((slots != 0).sum(1))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key[at].view(np.int64)), part[name].take(pa.array(owner[at])),
-                     pa.array((at - first[owner[at]]).astype(np.int32)), pa.array(np.full(len(at), size, np.int32)), pa.array(np.full(len(at), way, np.int32)),
-                     pa.array(counts[owner[at]].astype(np.int32)), pa.ListArray.from_arrays(pa.array(ends), pa.array(slots[slots != 0]))],
-                    ["key", name, "at", "size", "way", "length", "slots"])
+            at, end = _spans(values == 0, owner, counts, window)
+            if short is None:
+                few = np.flatnonzero((counts >= LEAST_WORDS) & (counts < window))
+                more, ends = [first[few]], [first[few + 1]]
+            else:
+                more = [np.flatnonzero(np.arange(len(owner)) + size <= first[owner + 1]) for size in short]
+                ends = [start + size for start, size in zip(more, short)]
+            at, end = np.concatenate([at, *more]), np.concatenate([end, *ends])
+            key = spans(hashes, at, end) ^ np.uint64(way)
+            if keys is not None:
+                place = np.minimum(np.searchsorted(keys, key), max(len(keys) - 1, 0))
+                wanted = keys[place] == key if len(keys) else np.zeros(len(key), bool)
+                at, end, key = at[wanted], end[wanted], key[wanted]
+            size = end - at
+            upto = np.cumsum(size)
+            inside = values[np.arange(upto[-1] if len(upto) else 0) + np.repeat(at - upto + size, size)]
+            ends = np.append(0, np.cumsum(inside != 0))[np.append(0, upto)]
+            good = 2 * np.diff(ends) <= np.maximum(size, window)
+            good |= size > window  # these have enough plain words by their making
+            slots = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(inside[inside != 0]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), part[name].take(pa.array(owner[at])), pa.array((at - first[owner[at]]).astype(np.int32)),
+                 pa.array(size.astype(np.int32)), pa.array(np.full(len(at), way, np.int32)), pa.array(counts[owner[at]].astype(np.int32)), slots],
+                ["key", name, "at", "size", "way", "length", "slots"]).filter(pa.array(good))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: float = SHARE) -> DataFrame:
@@ -104,16 +123,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shar
     :param share: how much of an item must be found, with slots that agree.
     :return: for each document and item found: ``doc_id``, ``item_id``, ``share`` of the item's words, and ``changed``,
         whether slots have other values. Rows of equal id count as one document or item. Rows without an id or text
-        are never found; items in which no window is at least half plain words are found only word for word.
+        are never found, nor are items of fewer than ``LEAST_WORDS`` words, which say too little (see ``too_short``). Items
+        with fewer than ``window / 2`` words that are no slots are found only word for word.
     """
     kinds = "key bigint, {} bigint, at int, size int, way int, length int, slots array<bigint>"
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text")).filter(
-        "item_id IS NOT NULL").mapInArrow(lambda it: _windows(it, window, None, "item_id"), kinds.format("item_id"))
+        "item_id IS NOT NULL").mapInArrow(lambda it: _windows(it, window, "item_id"), kinds.format("item_id"))
+    short = tuple(r["size"] for r in items.filter(F.col("size") < window).select("size").distinct().collect())
     few = items.select("key").distinct().limit(KEYS + 1).toArrow()["key"].to_numpy()
     # the hashes only spare windows that match nothing the way to the join; a larger benchmark is joined without them
     keys = docs.sparkSession.sparkContext.broadcast(np.sort(few.view(np.uint64)) if len(few) <= KEYS else None)
     found = texts_of(docs).filter("doc_id IS NOT NULL").mapInArrow(
-        lambda it: _windows(it, window, keys.value, "doc_id"), kinds.format("doc_id"))
+        lambda it: _windows(it, window, "doc_id", keys.value, short), kinds.format("doc_id"))
     both = found.withColumnsRenamed({"at": "there", "slots": "said", "length": "_length"}).join(items, ["key", "size", "way"])
     # words found at one distance belong to one copy of the item; its slots must agree as a whole
     copies = both.withColumn("shift", F.col("there") - F.col("at")).groupBy("doc_id", "item_id", "way", "shift").agg(
@@ -127,6 +148,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, shar
     return held.filter(F.col("share") >= share).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("changed").alias("changed"))
 
 
+def too_short(benchmark: DataFrame) -> DataFrame:
+    """Items that can't be looked for, as many texts hold so few words by chance."""
+    size = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    return benchmark.filter(size < LEAST_WORDS)
+
+
 def benchmark_leaks(spark: SparkSession, location: str) -> DataFrame:
     """Documents that hold a benchmark item, and which."""
     return find_leaks(corpus_table(spark, location, "documents"), corpus_table(spark, location, "benchmark"))

@@ -1,6 +1,6 @@
 import random
 
-from repsheet.llm.decontamination import find_leaks
+from repsheet.llm.decontamination import find_leaks, too_short
 
 # made up for the test
 QUESTION = "A train leaves Lisbon at 7 with 120 people. At 9 it stops, 30 km away, and 120 people get off there."
@@ -30,6 +30,18 @@ def test_names_at_sentence_starts_and_copies_in_any_case(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in got.collect()} == {(1, 1, True), (2, 2, False), (3, 2, False), (4, 3, False)}
 
 
+def test_short_items_and_items_full_of_numbers(spark):
+    """Made-up questions."""
+    add = "Add {} {} {} {} and then {} {} {} {} to get the total of {} {} {}"
+    items = [(1, "Paris"), (2, "In Paris"), (3, add.format(*range(10, 21))), (4, "who wrote this old play")]
+    docs = [(1, "We met in Paris, France, in spring."), (2, "Now. " + add.format(*range(50, 61))), (3, add.format(*[5] * 11)),
+            (4, "Tell me: who wrote this old play?"), (5, "who wrote this play")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.changed) for r in got.collect()} == {(2, 3, True), (4, 4, False)}
+    assert {r.item_id for r in too_short(benchmark).collect()} == {1, 2}
+
+
 def test_planted_items(spark):
     """Made-up texts in which every fifth document holds an item."""
     dice = random.Random(2)
