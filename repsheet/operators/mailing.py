@@ -29,7 +29,9 @@ def render_statements(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT
     month = previous_month_start(as_of)
     period = f"{SPANISH_MONTHS[month.month - 1]} de {month.year}"
     recipients = statement_recipients(t, as_of).select("member_id", "name", "email")
-    st = monthly_statements(t, as_of, cfg).join(recipients, "member_id")
+    # only these members' statements are computed
+    due = t.with_tables(members=t.members.join(recipients.select("member_id"), "member_id", "left_semi").select(t.members.columns))
+    st = monthly_statements(due, as_of, cfg).join(recipients, "member_id")
     first_name = F.initcap(F.split(F.trim(F.col("name")), " +").getItem(0))
     products = _lines("product_lines", lambda l: F.format_string(
         "  %s  %d x %s = %s", l["name"], l["units"], format_pesos(l["price"]), format_pesos(l["total"])),

@@ -46,21 +46,26 @@ def validate_records(t: Tables) -> DataFrame:
     return coaches.unionByName(products).filter(F.size("missing") > 0)
 
 
-def upsert_members(target: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def upsert_members(target: DataFrame, batch: DataFrame, order: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Apply a batch of member records: valid rows insert or overwrite by member_id, invalid rows change nothing.
 
     Returns (outcomes: member_id, outcome, missing; merged members table). Outcomes are 'updated', 'inserted',
-    'kept' (invalid, key exists) and 'rejected' (invalid, new key).
+    'kept' (invalid, key exists) and 'rejected' (invalid, new key). Of several valid records for a key, the last one in
+    ``order``, a column of the batch, is stored, and the others are 'replaced'; without ``order``, any one of them is.
     """
     checked = batch.withColumn("missing", _missing(batch, MEMBER_REQUIRED, False))
+    valid = F.size("missing") == 0
+    rank = [F.col(order).desc()] if order else []
+    latest = Window.partitionBy("member_id", valid).orderBy(*rank, F.xxhash64(*target.columns))
+    checked = checked.withColumn("_last", F.row_number().over(latest) == 1)
     keys = target.select("member_id", F.lit(True).alias("_exists"))
     outcomes = checked.join(keys, "member_id", "left").select(
         "member_id",
-        F.when(F.size("missing") == 0, F.when(F.col("_exists"), "updated").otherwise("inserted"))
+        F.when(valid & ~F.col("_last"), "replaced").when(valid, F.when(F.col("_exists"), "updated").otherwise("inserted"))
         .otherwise(F.when(F.col("_exists"), "kept").otherwise("rejected")).alias("outcome"),
         "missing")
-    valid = checked.filter(F.size("missing") == 0).drop("missing")
-    merged = valid.unionByName(target.join(valid.select("member_id"), "member_id", "left_anti"))
+    stored = checked.filter(valid & F.col("_last")).select(target.columns)
+    merged = stored.unionByName(target.join(stored.select("member_id"), "member_id", "left_anti"))
     return outcomes, merged
 
 

@@ -23,6 +23,7 @@ from repsheet.functions.dates import month_start, parse_text_timestamp, previous
 from repsheet.functions.money import round_pesos
 from repsheet.operators.intervals import at_versions, pack_versions, product_versions
 from repsheet.operators.lines import pack_lines, pack_session_sizes, product_lines, session_units
+from repsheet.operators.ranges import checkpointed
 from repsheet.sources.schemas import MONEY
 from repsheet.sources.tables import Tables
 
@@ -67,23 +68,41 @@ def statement_recipients(t: Tables, as_of: dt.datetime) -> DataFrame:
     return t.members.filter(never | other_month).select("member_id", "name", "email").orderBy("name")
 
 
-def money_rollforward(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
-    """Per member: opening (before P), purchases and paid (in [P, M)), closing (before M), from rounded sums."""
+def charge_figures(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
+    """Per member, money charged (``c_``) and sessions bought (``b_``) before P, in [P, M) and before M.
+
+    One pass over charges: the lines of a charge are laid out with it, and its first row carries the amount.
+    """
     p, m = bounds(as_of)
 
-    def sums(df: DataFrame, prefix: str) -> DataFrame:
-        amt = F.col("amount")
-        return df.filter(F.col("ts").isNotNull() & (F.col("ts") < m)).groupBy("member_id").agg(
-            F.sum(F.when(F.col("ts") < p, amt)).alias(f"{prefix}_before_p"),
-            F.sum(F.when(F.col("ts") >= p, amt)).alias(f"{prefix}_month"),
-            F.sum(amt).alias(f"{prefix}_before_m"),
-        )
+    def lines(column: str, pack: bool) -> Column:
+        return F.coalesce(F.transform(column, lambda x: F.struct(
+            F.lit(pack).alias("pack"), x["code"].alias("code"), x["qty"].alias("qty"))), F.array())
+
+    dated = _dated_charges(t, cfg).filter(F.col("ts").isNotNull() & (F.col("ts") < m))
+    rows = dated.select("member_id", "ts", "amount", F.posexplode_outer(F.concat(lines("products", False), lines("packs", True)))
+                        .alias("pos", "line")).select("*", "line.*")
+    sizes = pack_session_sizes(t, cfg)
+    rows = rows.join(sizes, F.col("pack") & (F.col("code") == sizes.pack_code), "left")
+    qty = F.coalesce("qty", F.lit(0))
+    units = F.when(F.col("pack"), qty * _zero("sessions")).when(is_session_code("code", cfg), qty).otherwise(0)
+    amount = F.when(_zero("pos") == 0, F.col("amount"))
+    before = F.col("ts") < p
+    return rows.groupBy("member_id").agg(*[agg for prefix, value in (("c", amount), ("b", units)) for agg in (
+        F.sum(F.when(before, value)).alias(f"{prefix}_before_p"), F.sum(F.when(~before, value)).alias(f"{prefix}_month"),
+        F.sum(value).alias(f"{prefix}_before_m"))])
+
+
+def money_rollforward(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT, figures: DataFrame | None = None) -> DataFrame:
+    """Per member: opening (before P), purchases and paid (in [P, M)), closing (before M), from rounded sums."""
+    p, m = bounds(as_of)
+    figures = charge_figures(t, as_of, cfg) if figures is None else figures
+    amount = F.col("amount")
+    paid = _dated_payments(t, cfg).filter(F.col("ts").isNotNull() & (F.col("ts") < m)).groupBy("member_id").agg(
+        F.sum(F.when(F.col("ts") < p, amount)).alias("p_before_p"), F.sum(F.when(F.col("ts") >= p, amount)).alias("p_month"),
+        F.sum(amount).alias("p_before_m"))
+    df = t.members.select("member_id").join(figures, "member_id", "left").join(paid, "member_id", "left")
 
-    df = (
-        t.members.select("member_id")
-        .join(sums(_dated_charges(t, cfg), "c"), "member_id", "left")
-        .join(sums(_dated_payments(t, cfg), "p"), "member_id", "left")
-    )
     def r(c: str) -> Column:
         return round_pesos(_zero(c))
 
@@ -96,19 +115,10 @@ def money_rollforward(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT
     )
 
 
-def _bought_by_time(t: Tables, cfg: StudioConfig) -> DataFrame:
-    dated = _dated_charges(t, cfg).filter(F.col("ts").isNotNull())
-    return session_units(t, dated, carry=("ts",), cfg=cfg)
-
-
-def session_rollforward(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
+def session_rollforward(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT, figures: DataFrame | None = None) -> DataFrame:
     """Per member: opening credit, bought and taken in the month, closing credit, available and pending."""
     p, m = bounds(as_of)
-    bought = _bought_by_time(t, cfg).filter(F.col("ts") < m).groupBy("member_id").agg(
-        F.sum(F.when(F.col("ts") < p, F.col("units")).otherwise(0)).alias("b_before_p"),
-        F.sum(F.when(F.col("ts") >= p, F.col("units")).otherwise(0)).alias("b_month"),
-        F.sum("units").alias("b_before_m"),
-    )
+    bought = charge_figures(t, as_of, cfg) if figures is None else figures
     taken = t.trainings.filter(F.col("virtual").isNotNull() & (F.col("starts_at") < m)).groupBy("member_id").agg(
         F.count_if(F.col("starts_at") < p).alias("t_before_p"),
         F.count_if((F.col("starts_at") >= p) & ~F.col("virtual")).alias("in_person"),
@@ -144,9 +154,9 @@ def session_charge_ids(t: Tables, charges: DataFrame, cfg: StudioConfig = DEFAUL
     return direct.unionByName(via_pack).distinct()
 
 
-def session_charge_split(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
+def session_charge_split(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT, month: DataFrame | None = None) -> DataFrame:
     """Per member: month total, the session part of it, and the rest, as the statement shows them."""
-    month = _month_charges(t, as_of, cfg)
+    month = _month_charges(t, as_of, cfg) if month is None else month
     flagged = month.join(session_charge_ids(t, month, cfg).withColumn("has_session", F.lit(True)), "charge_id", "left")
     sums = flagged.groupBy("member_id").agg(
         F.sum("amount").alias("total"),
@@ -175,10 +185,11 @@ def statement_sessions(t: Tables, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def session_purchase_lines(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
+def session_purchase_lines(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT, month: DataFrame | None = None) -> DataFrame:
     """Prepaid members' month session purchases by product or plan name: number of charges, rounded total."""
     prepaid = t.members.filter(F.col("prepaid")).select("member_id")
-    month = _month_charges(t, as_of, cfg).join(prepaid, "member_id", "left_semi").withColumn(
+    month = _month_charges(t, as_of, cfg) if month is None else month
+    month = month.join(prepaid, "member_id", "left_semi").withColumn(
         "r_amount", round_pesos("amount"))
     products = t.small("products", t.products.select(F.col("product_code").alias("code"), "name"))
     sizes = pack_session_sizes(t, cfg)
@@ -197,9 +208,9 @@ def _zero_sum(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def product_lines_of_month(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
+def product_lines_of_month(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT, month: DataFrame | None = None) -> DataFrame:
     """Month shop product purchases per member, by product, historical price (open minute rule) and line qty."""
-    month = _month_charges(t, as_of, cfg)
+    month = _month_charges(t, as_of, cfg) if month is None else month
     products = t.small("products", t.products.select(F.col("product_code").alias("code"), "name"))
     lines = (product_lines(month, "member_id", "ts").filter(~is_session_code("code", cfg) & F.col("code").isNotNull())
              .join(products, "code"))
@@ -253,8 +264,9 @@ def payment_lines(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) ->
 
 def balance_status(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
     """Statement verdict per member: due, in favour, settled, buy a package or owes sessions."""
-    money = money_rollforward(t, as_of, cfg).select("member_id", "closing")
-    credit = session_rollforward(t, as_of, cfg).select("member_id", F.col("closing").alias("credit"))
+    figures = charge_figures(t, as_of, cfg)
+    money = money_rollforward(t, as_of, cfg, figures).select("member_id", "closing")
+    credit = session_rollforward(t, as_of, cfg, figures).select("member_id", F.col("closing").alias("credit"))
     split = session_charge_split(t, as_of, cfg).select("member_id", "session_amount")
     df = (t.members.select("member_id", "prepaid").join(money, "member_id", "left")
           .join(credit, "member_id", "left").join(split, "member_id", "left"))
@@ -275,18 +287,24 @@ def _status(df: DataFrame) -> DataFrame:
 
 
 def monthly_statements(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:
-    """One nested statement row per enabled member for the month before ``as_of``."""
+    """One nested statement row per enabled member for the month before ``as_of``.
+
+    Charges are read twice: for the sums of all time, and for those of the month, which are stored and looked at from
+    several sides.
+    """
     members = t.members.filter(F.col("enabled")).select("member_id", "prepaid")
-    money = money_rollforward(t, as_of, cfg)
-    sessions_rf = session_rollforward(t, as_of, cfg).select(
+    figures = checkpointed(charge_figures(t, as_of, cfg))
+    month = checkpointed(_month_charges(t, as_of, cfg).select("charge_id", "member_id", "ts", "amount", "training_id", "products", "packs"))
+    money = money_rollforward(t, as_of, cfg, figures)
+    sessions_rf = session_rollforward(t, as_of, cfg, figures).select(
         "member_id", F.col("opening").alias("credit_opening"), "bought_month", "in_person", "virtual",
         F.col("closing").alias("credit_closing"), "available")
-    split = session_charge_split(t, as_of, cfg).select("member_id", "session_amount", "other")
+    split = session_charge_split(t, as_of, cfg, month).select("member_id", "session_amount", "other")
     starts = statement_sessions(t, as_of)
-    session_lines = session_purchase_lines(t, as_of, cfg).groupBy("member_id").agg(
+    session_lines = session_purchase_lines(t, as_of, cfg, month).groupBy("member_id").agg(
         F.array_sort(F.collect_list(F.struct("name", "charges", "total"))).alias("session_lines"),
         F.sum("total").alias("session_lines_total"))
-    product_rows = product_lines_of_month(t, as_of, cfg).groupBy("member_id").agg(
+    product_rows = product_lines_of_month(t, as_of, cfg, month).groupBy("member_id").agg(
         F.array_sort(F.collect_list(F.struct("product_code", "name", "price", "qty", "units", "total")))
         .alias("product_lines"),
         F.sum("total").alias("product_lines_total"))
@@ -407,11 +425,12 @@ def monthly_ledger(t: Tables, cfg: StudioConfig = DEFAULT) -> DataFrame:
     paid = (_dated_payments(t, cfg).filter(F.col("ts").isNotNull())
             .select("member_id", month("ts").alias("month"), F.lit(None).cast(MONEY).alias("charged"),
                     F.col("amount").alias("paid")))
+    # summed before the join, so that the walk-in account comes to it as one row a month
     per_month = (
-        charged.unionByName(paid).join(t.members.select("member_id"), "member_id", "left_semi")
-        .groupBy("member_id", "month")
+        charged.unionByName(paid).groupBy("member_id", "month")
         .agg(F.coalesce(F.sum("charged"), F.lit(0)).cast(MONEY).alias("charged"),
              F.coalesce(F.sum("paid"), F.lit(0)).cast(MONEY).alias("paid"))
+        .join(t.members.select("member_id"), "member_id", "left_semi")
     )
     running = Window.partitionBy("member_id").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return per_month.withColumn("balance", F.sum(F.col("charged") - F.col("paid")).over(running).cast(MONEY))

@@ -50,17 +50,21 @@ class Tables:
         """A new bundle with some tables replaced (write operators return these)."""
         return replace(self, _row_counts={}, **changed)
 
-    def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """Catalog table ``name`` (or ``df`` derived from it and no larger) marked for broadcast if it is small.
-
-        The row count is checked once per bundle; a catalog that outgrew ``BROADCAST_MAX_ROWS`` joins by shuffle.
-        """
+    def is_small(self, name: str) -> bool:
+        """Whether catalog table ``name`` may be sent to every executor. Its rows are counted once per bundle."""
         if name not in CATALOG_TABLES:
             raise ValueError(f"{name} is not a catalog table")
         if name not in self._row_counts:
             self._row_counts[name] = getattr(self, name).count()
+        return self._row_counts[name] <= BROADCAST_MAX_ROWS
+
+    def small(self, name: str, df: DataFrame | None = None) -> DataFrame:
+        """Catalog table ``name`` (or ``df`` derived from it and no larger) marked for broadcast if it is small.
+
+        A catalog that outgrew ``BROADCAST_MAX_ROWS`` joins by shuffle.
+        """
         target = getattr(self, name) if df is None else df
-        return F.broadcast(target) if self._row_counts[name] <= BROADCAST_MAX_ROWS else target
+        return F.broadcast(target) if self.is_small(name) else target
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

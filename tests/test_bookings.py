@@ -165,3 +165,27 @@ def test_attendance_marks_last_covering_mark_wins(spark):
            for r in ops.record_attendance(t, marks).collect()}
     # training 1 is covered by (1,1) and (2,1) (10:00 lies within 9:00 + 74 min); training 2 only by (1,2)
     assert got == {1: (True, True, 2, 1), 2: (False, True, 1, 2)}
+
+
+def test_bills_renewals_and_notices_of_an_import(spark):
+    """Made-up members: a, b and c pay per session (b at an own price, c for free), d has a plan of two sessions."""
+    day = dt.datetime(2025, 7, 15, 12)
+    t = tables_from_rows(spark, {
+        "coaches": [dict(coach_id=f"k{i}", name=f"Coach {i}") for i in range(9)],
+        "members": [dict(member_id="a", name="Ana"), dict(member_id="b", name="Bea", prepaid=False, session_price=40),
+                    dict(member_id="c", name="Cid", prepaid=False, session_price=0),
+                    dict(member_id="d", name="Dan", prepaid=True, email="d@x", last_notice_at=day.replace(day=14))],
+        "products": [dict(product_code="SES", price=50), dict(product_code="SESV", price=30)],
+        "packs": [dict(pack_code="PAQSES2", name="Two", price=90)],
+        "pack_items": [dict(pack_code="PAQSES2", product_code="SES", qty=2)],
+        "charges": [dict(charge_id=5, member_id="d", sold_at="2025-07-01 10:00:00", amount=90, packs=[("PAQSES2", 1)])],
+        "calendar_rows": [dict(batch_id=1, seq=i, trainer_text=f"Coach {i}", client_text=text, starts_at=f"2025-07-{20 + i} 10:00")
+                          for i, text in enumerate(["Ana", "Ana+++", "Bea", "Cid", "Dan", "Dan", "Dan"])]})
+    result = ops.import_calendar(t, day)
+    got = {r.seq: (r.outcome, r.billed_amount, r.renewal) for r in result.outcomes.collect()}
+    assert got == {i: ("accepted", bill, renewal) for i, (bill, renewal) in enumerate(
+        [(50, False), (30, False), (40, False), (0, False), (None, False), (None, True), (None, False)])}
+    charges = {r.charge_id: (r.member_id, int(r.amount)) for r in result.charges.collect()}
+    assert charges == {6: ("a", 50), 7: ("a", 30), 8: ("b", 40), 9: ("c", 0), 10: ("d", 90)}
+    assert [(r.member_id, r.notice, r.last_notice_at) for r in result.notices.collect()] == [("d", True, day)]
+    assert {r.member_id: r.last_notice_at for r in result.tables.members.collect()}["d"] == day

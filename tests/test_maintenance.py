@@ -50,6 +50,24 @@ def test_member_upsert_outcomes(spark):
     assert {r.member_id: r.name for r in merged.collect()} == {"1": "A2", "2": "B", "3": "C"}
 
 
+def test_last_valid_record_of_a_key_is_stored(spark):
+    # made-up batch: member 1 comes three times, the last time without a name
+    t = tables_from_rows(spark, {"members": [dict(member_id="1", name="old")]})
+    record = lambda name: dict(member_id="1", name=name, email="a", phone="1", address="x", birth_date="2000-01-01")
+    batch = tables_from_rows(spark, {"members": [record("A"), record("B"), record(None)]}).members
+    batch = batch.withColumn("seq", F.when(F.col("name") == "A", 1).when(F.col("name") == "B", 2).otherwise(3))
+    outcomes, merged = ops.upsert_members(t.members, batch, "seq")
+    assert sorted(r.outcome for r in outcomes.collect()) == ["kept", "replaced", "updated"]
+    assert [r.name for r in merged.collect()] == ["B"]
+
+
+def test_member_deletion_leaves_their_records(spark):
+    t = tables_from_rows(spark, {"members": [dict(member_id="1", name="A"), dict(member_id="2", name="B")]})
+    outcomes, left = ops.delete_members(t, spark.createDataFrame([("1",), ("1",), ("9",), (None,)], "member_id string"))
+    assert {(r.member_id, r.removed, r.name) for r in outcomes.collect()} == {("1", True, "A"), ("9", False, None)}
+    assert [r.member_id for r in left.collect()] == ["2"]
+
+
 def test_product_changes_keep_one_open_version(spark):
     t = tables_from_rows(spark, {"products": [], "product_versions": []})
     changes = spark.createDataFrame(

@@ -1,9 +1,12 @@
 import datetime as dt
 
 import pytest
+
 from repsheet.operators import profitability as ops
+from repsheet.operators import statements
 from repsheet.plans import profitability
-from repsheet.sources.tables import tables_from_rows
+from repsheet.sources import tables
+from repsheet.sources.tables import load_tables, tables_from_rows
 from tests.oracle import assert_same
 
 CASES = [
@@ -21,6 +24,21 @@ def test_profitability_matches_reference_sql(spark, sf001, name, sql):
     assert_same(getattr(profitability, name)(spark, sf001), sql, sf001)
 
 
+def test_long_histories_give_the_same_prices(spark, sf0001, monkeypatch):
+    """With histories too large to broadcast, sales meet them by code and week."""
+    t, as_of = load_tables(spark, sf0001), dt.datetime(2025, 7, 15, 12)
+
+    def results():
+        fresh = t.with_tables()
+        return [sorted(map(tuple, df.collect()), key=str) for df in (
+            ops.direct_revenue(fresh, as_of), ops.pack_discount_ratio(fresh, as_of),
+            statements.product_lines_of_month(fresh, as_of), statements.pack_lines_of_month(fresh, as_of))]
+
+    want = results()
+    monkeypatch.setattr(tables, "BROADCAST_MAX_ROWS", 0)
+    assert all(want) and results() == want
+
+
 def test_bundle_allocation_example(spark):
     # A bundle priced 80 holding 1 x A at 60 and 2 x B at 20, sold once, earns A 48 and B 32.
     t = tables_from_rows(spark, {

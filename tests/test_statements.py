@@ -3,6 +3,7 @@ from decimal import Decimal
 
 import pytest
 
+from repsheet.operators import mailing
 from repsheet.operators import statements as ops
 from repsheet.plans import statements
 from repsheet.sources.tables import load_tables, tables_from_rows
@@ -69,3 +70,36 @@ def test_monthly_statements_agree_with_their_parts(spark, sf001):
         assert row.purchases_total == total
         paid = [p.paid_at for p in row.payment_lines]
         assert paid == sorted(paid)
+
+
+def test_statements_read_charges_at_most_three_times(spark, sf0001):
+    t = load_tables(spark, sf0001)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    charges = t.charges.mapInArrow(counted, t.charges.schema)
+    ops.monthly_statements(t.with_tables(charges=charges), AS_OF).write.format("noop").mode("overwrite").save()
+    assert 0 < read.value <= 3 * t.charges.count()
+
+
+def test_mailing_writes_one_text_per_recipient(spark):
+    # made-up members: one is due a statement, one had it this month, one is disabled
+    member = lambda i, **more: dict(member_id=i, name=f"ana {i}", email=f"{i}@x", prepaid=False, enabled=True, statement_sent=False) | more
+    t = tables_from_rows(spark, {
+        "members": [member("a"), member("b", statement_sent=True, statement_sent_at=dt.datetime(2025, 7, 1)), member("c", enabled=False)],
+        "products": [dict(product_code="BAR", name="Bar", price=5)],
+        "product_versions": [dict(product_code="BAR", price=5, valid_from="2024/01/01 00:00:00")],
+        "charges": [dict(charge_id=1, member_id="a", sold_at="2025-06-10 10:00:00", amount=10, products=[("BAR", 2)])],
+        "payments": [dict(payment_id=1, member_id="a", paid_at="2025-06-11 10:00", amount=4, method="EFECTIVO")],
+    })
+    rows = mailing.render_statements(t, AS_OF).collect()
+    assert [(r.member_id, r.recipient, r.subject) for r in rows] == [("a", "a@x", "Estado de cuenta junio de 2025")]
+    body = rows[0].body.split("\n")
+    assert body[0] == "Hola Ana," and any(line.startswith("  Bar  2 x") for line in body)
+    assert any(line.startswith("  11/06/2025  EFECTIVO") for line in body) and body[-1].startswith("Saldo pendiente: ")
+    sent = {r.member_id: (r.statement_sent, r.statement_sent_at) for r in mailing.members_with_sent_flags(t, AS_OF).collect()}
+    assert sent == {"a": (True, AS_OF), "b": (True, dt.datetime(2025, 7, 1)), "c": (False, None)}
