@@ -5,10 +5,11 @@
 2. Part of the signature is cut into bands. Documents that agree in a whole band share a bucket.
 3. In each bucket, one central document stands for all: the one with the largest buckets overall. Every document is
    verified against the centre it meets most often. This joins large groups with one comparison for each document.
-4. Only buckets that still hold several components are compared in full: signatures are read in batches, and a pair is
+4. Only buckets that still hold several components are compared further: signatures are read in batches, and a pair is
    dropped as soon as the posterior probability that it reaches the threshold falls below ``miss``. Pairs of one
    component need no comparison. Large buckets are cut into blocks, and blocks are compared two at a time.
-5. Survivors are verified on their full shingle sets.
+5. Survivors are verified on their full shingle sets. At first each document names only the one it is most like, which
+   joins most components with few pairs; then all pairs of components that are still apart are verified.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repsheet.operators.groups import components
 from repsheet.llm.tables import corpus_table, texts_of
 from repsheet.llm.words import LOWER, Words, BYTE_CODES, mix, rolling, slices, words
+from repsheet.operators.groups import components
 from repsheet.operators.ranges import checkpointed
 
 SHINGLE = 5
@@ -33,6 +34,7 @@ ROWS = 6  # hashes of a band
 UNMET = 1 / 80_000  # odds at which a pair at the threshold shares no band
 BATCH = 64
 MISS = 1e-4
+PASSES = 3  # in which each document names one other
 BLOCK = 512  # documents of a bucket that are compared together
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -105,14 +107,17 @@ def least_matches(percent: int, miss: float) -> np.ndarray:
     return np.array(out)
 
 
-def _likely(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> np.ndarray:
-    """Which rows of two signature tables may reach the threshold; most others fall out after the first batch."""
+def _likely(a: np.ndarray, b: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of two signature tables may reach the threshold, and how many of their hashes agree.
+
+    Most others fall out after the first batch.
+    """
     alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
     for k, least in enumerate(needed):
         part = slice(k * BATCH, (k + 1) * BATCH)
         matches = matches + (a[alive, part] == b[alive, part]).sum(1)
         alive, matches = alive[matches >= least], matches[matches >= least]
-    return alive
+    return alive, matches
 
 
 def _table(column: pa.Array) -> np.ndarray:
@@ -122,11 +127,14 @@ def _table(column: pa.Array) -> np.ndarray:
 def _prune(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            yield batch.select(["a", "b"]).take(pa.array(_likely(_table(batch["sign_a"]), _table(batch["sign_b"]), needed)))
+            yield batch.select(["a", "b"]).take(pa.array(_likely(_table(batch["sign_a"]), _table(batch["sign_b"]), needed)[0]))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Each row holds the documents of one or two blocks; returns likely pairs of different components."""
+def _compare(batches: Iterator[pa.RecordBatch], needed: np.ndarray, best: bool) -> Iterator[pa.RecordBatch]:
+    """Each row holds the documents of one or two blocks; returns likely pairs of different components.
+
+    ``best``: for each document only the pair whose signatures agree most.
+    """
     for batch in batches:
         for row in range(batch.num_rows):
             members = batch["members"][row].values
@@ -138,7 +146,10 @@ def _compare(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[
             for i in range(len(doc)):
                 other = np.flatnonzero((comp != comp[i]) & (doc > doc[i]) & ((block != block[i]) if two else True))
                 if len(other):
-                    other = other[_likely(signs[other], np.broadcast_to(signs[i], (len(other), HASHES)), needed)]
+                    likely, matches = _likely(signs[other], np.broadcast_to(signs[i], (len(other), HASHES)), needed)
+                    other = other[likely]
+                    if best and len(other):
+                        other = other[[matches.argmax()]]
                     if len(other):
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), doc[i])), pa.array(doc[other])], ["a", "b"])
 
@@ -197,19 +208,27 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     for side in ("a", "b"):
         nearest = nearest.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}")), side)
     links = verified(nearest.mapInArrow(lambda it: _prune(it, needed), "a bigint, b bigint"))
-    groups = components(links)
-
-    placed = buckets.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    members = placed.join(mixed.select("key"), "key").join(signatures, "doc_id").withColumn("block", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy(
-        "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
-        F.collect_list(F.struct("doc_id", "component", "block", "signature")).alias("members"))
-    rest = members.select("members").mapInArrow(lambda it: _compare(it, needed), "a bigint, b bigint").distinct()
-    groups = components(links.union(verified(rest)).union(copies)).withColumnRenamed("node", "doc_id")
+
+    def apart(best: bool) -> DataFrame:
+        """Verified links between documents that share a bucket and are in different components so far."""
+        placed = buckets.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+        own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+        members = placed.join(mixed.select("key"), "key").join(signatures, "doc_id").withColumn("block", own).withColumn(
+            "other", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy(
+            "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
+            F.collect_list(F.struct("doc_id", "component", "block", "signature")).alias("members"))
+        return verified(members.select("members").mapInArrow(
+            lambda it: _compare(it, needed, best), "a bigint, b bigint").distinct())
+
+    for _ in range(PASSES):
+        found = apart(best=True)
+        if not found.head(1):
+            break
+        links = links.union(found)
+    groups = components(links.union(apart(best=False)).union(copies)).withColumnRenamed("node", "doc_id")
     return signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
