@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
 The words of each source are laid out in one long row and cut into blocks of equal length. The mix is a list of slots,
-dealt to output shards. Each source gets as many slots as its target needs; which shard a slot goes to is drawn by a
-pseudorandom permutation of all slots, so that the counts of the sources in a shard are a multinomial draw whose totals
+dealt to output shards. Each source gets as many slots as its target needs; the shard of each slot is drawn at random
+with a seed, so that the slots which a shard gets of each source are a multinomial draw, while the totals of the sources
 are fixed. The slots of a source run through its blocks in the order of another pseudorandom permutation, and start
 over only when every block has been used. All of it is arithmetic on indexes, so no source is gathered or sorted whole.
 """
@@ -21,7 +21,8 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5  # length of the mix as a share of the input
 MOST = 2  # times that a source may be repeated
 BLOCK = 64  # words
-SHARD = 16_384  # slots
+SHARD = 16_384  # slots, on average
+SEED = 17
 WORD = r"[^\x20\x09-\x0D]+"
 GROUP = 5_000  # documents whose places are numbered together
 BROADCAST_ROWS = 100_000  # sources; above it they are joined by shuffle
@@ -84,26 +85,25 @@ def lay_out(docs: DataFrame, weights: Sequence[int] = WEIGHTS, share: float = SH
         "doc_id", "source", "version", "size", "source_size", "target", "place", (F.col("offset") + F.col("inside")).alias("start"))
 
 
-def slots(laid: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
+def slots(laid: DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = SEED) -> DataFrame:
     """``shard`` and ``slot`` of each piece of the mix, and the source (``place``) and ``block`` that fill it."""
     sources = laid.filter("size > 0").groupBy("place").agg(F.first("source_size").alias("size"), F.first("target").alias("target"))
     sources = sources.withColumn("blocks", F.ceil(F.col("size") / block)).withColumn(
         "slots", F.round(F.col("target") * F.col("blocks") / F.col("size")).cast("bigint"))
-    earlier = Window.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    sources = sources.withColumn("first", F.coalesce(F.sum("slots").over(earlier), F.lit(0))).withColumn(
-        "all", F.sum("slots").over(Window.partitionBy())).filter("slots > 0")
+    sources = sources.withColumn("shards", F.ceil(F.sum("slots").over(Window.partitionBy()) / shard)).filter("slots > 0")
     # numbers are spread over all tasks in runs of the length of a shard, then written out there
     tasks = int(laid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = sources.withColumn("run", F.explode(F.sequence(F.lit(0), F.floor((F.col("slots") - 1) / shard)))).repartition(
         tasks, "place", "run")
     numbers = runs.withColumn("n", F.explode(F.sequence(
         F.col("run") * shard, F.least(F.col("slots"), (F.col("run") + 1) * shard) - 1)))
-    at = permuted(F.col("first") + F.col("n"), F.col("all"))
-    return numbers.select(F.floor(at / shard).alias("shard"), (at % shard).alias("slot"), "place",
-                          permuted(F.col("n") % F.col("blocks"), F.col("blocks")).alias("block"))
+    drawn = numbers.withColumn("draw", F.xxhash64(F.lit(seed), "place", "n"))
+    inside = Window.partitionBy("shard").orderBy("draw", "place", "n")
+    return drawn.withColumn("shard", F.pmod("draw", "shards")).select(
+        "shard", (F.row_number().over(inside) - 1).alias("slot"), "place", permuted(F.col("n") % F.col("blocks"), F.col("blocks")).alias("block"))
 
 
-def mix_sources(laid: DataFrame, block: int = BLOCK, shard: int = SHARD) -> DataFrame:
+def mix_sources(laid: DataFrame, block: int = BLOCK, shard: int = SHARD, seed: int = SEED) -> DataFrame:
     """The mix as spans of documents.
 
     :param laid: what ``lay_out`` returns.
@@ -116,18 +116,26 @@ def mix_sources(laid: DataFrame, block: int = BLOCK, shard: int = SHARD) -> Data
         "first_word", F.greatest(begin - F.col("start"), F.lit(0))).withColumn(
         "n_words", F.least(end - F.col("start"), F.col("size")) - F.col("first_word")).drop("size")
     # written out from a row for each source, the slots look small to the optimizer, which would broadcast them
-    return slots(laid, block, shard).hint("merge").join(pieces, ["place", "block"]).drop("block")
+    return slots(laid, block, shard, seed).hint("merge").join(pieces, ["place", "block"]).drop("block")
 
 
 def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The text of each slot of the mix: its words, joined by one space."""
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text").distinct()
-    of = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version"))
-    own = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), F.col("first_word").cast("int") + 1,
-                               F.col("n_words").cast("int")), " ")
-    taken = spans.withColumnsRenamed({"doc_id": "_id", "version": "_version"}).join(texts, of)
-    return taken.groupBy("shard", "slot").agg(F.array_join(F.transform(F.array_sort(F.collect_list(
-        F.struct("start", own.alias("words")))), lambda x: x["words"]), " ").alias("text"))
+    """The mix itself: ``shard``, ``slot``, ``doc_ids`` of the documents in the slot, in order, and its ``text``.
+
+    Words are joined by one space. ``docs`` are those that were laid out, ``spans`` what ``mix_sources`` returns for them.
+    """
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text").dropDuplicates(
+        ["doc_id", "version"]).select("doc_id", "version", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    # all spans of a document at once, so that its words are found once
+    asked = spans.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct(
+        "shard", "slot", "start", F.col("first_word").cast("int").alias("first"), F.col("n_words").cast("int").alias("n"))).alias("spans"))
+    joined = asked.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
+    taken = joined.select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(
+        s["shard"].alias("shard"), s["slot"].alias("slot"), s["start"].alias("start"),
+        F.array_join(F.slice("words", s["first"] + 1, s["n"]), " ").alias("text")))).alias("span"))
+    parts = F.array_sort(F.collect_list(F.struct("span.start", "doc_id", "span.text")))
+    return taken.groupBy("span.shard", "span.slot").agg(parts.alias("parts")).select(
+        "shard", "slot", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", " ").alias("text"))
 
 
 def mix_report(docs: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ ROWS = 6  # hashes of a band
 UNMET = 1 / 80_000  # odds at which a pair at the threshold shares no band
 BATCH = 64
 MISS = 1e-4
-PASSES = 3  # in which each document names one other
+PASSES = 2  # in which each document names one other
 BLOCK = 512  # documents of a bucket that are compared together
 
 _FACTORS = (mix(np.arange(1, HASHES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -209,14 +209,22 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
         nearest = nearest.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}")), side)
     links = verified(nearest.mapInArrow(lambda it: _prune(it, needed), "a bigint, b bigint"))
 
+    def mixed(rows: DataFrame) -> DataFrame:
+        """Rows of buckets that hold several components so far, with their components."""
+        placed = rows.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id"))
+        keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+        return placed.join(keys.select("key"), "key")
+
+    # most buckets are done with; what follows reads the others alone
+    buckets = checkpointed(mixed(buckets).drop("component"))
+    signatures = checkpointed(signatures.join(buckets.select("doc_id").distinct(), "doc_id"))
+
     def apart(best: bool) -> DataFrame:
         """Verified links between documents that share a bucket and are in different components so far."""
-        placed = buckets.join(components(links).withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-        mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
         own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-        members = placed.join(mixed.select("key"), "key").join(signatures, "doc_id").withColumn("block", own).withColumn(
+        members = mixed(buckets).join(signatures, "doc_id").withColumn("block", own).withColumn(
             "other", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy(
             "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
             F.collect_list(F.struct("doc_id", "component", "block", "signature")).alias("members"))

@@ -46,16 +46,20 @@ def _anchors(hashes: np.ndarray, owner: np.ndarray, counts: np.ndarray, window:
 
 
 def _probes(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
+    """The chosen blocks with their places; one of those with equal words ``leads`` in each document."""
     for batch in batches:
         for part in slices(batch):
             found = words(part["text"])
             owner = found.owner()
             at, chosen = _anchors(found.hashes(), owner, found.counts(), window, block)
             chosen = np.flatnonzero(chosen)
-            of = owner[chosen]
+            of, key = owner[chosen], at[chosen]
+            order = np.lexsort((key, of))
+            leads = np.ones(len(order), bool)
+            leads[order[1:]] = (key[order[1:]] != key[order[:-1]]) | (of[order[1:]] != of[order[:-1]])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(at[chosen].view(np.int64)), part["doc_id"].take(pa.array(of)),
-                 pa.array((chosen - found.first[of]).astype(np.int32))], ["key", "doc_id", "at"])
+                [pa.array(key.view(np.int64)), part["doc_id"].take(pa.array(of)),
+                 pa.array((chosen - found.first[of]).astype(np.int32)), pa.array(leads)], ["key", "doc_id", "at", "leads"])
 
 
 def _index(batches: Iterator[pa.RecordBatch], window: int, block: int) -> Iterator[pa.RecordBatch]:
@@ -144,12 +148,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, block: int =
         raise ValueError("block must be positive and at most half of window")
     docs = texts_of(docs).withColumn("version", F.abs(F.hash("text") % (1 << 29)))
     known = docs.filter("doc_id IS NOT NULL")
-    probes = known.mapInArrow(lambda it: _probes(it, window, block), "key bigint, doc_id bigint, at int")
+    probes = known.mapInArrow(lambda it: _probes(it, window, block), "key bigint, doc_id bigint, at int, leads boolean")
     index = known.mapInArrow(lambda it: _index(it, window, block), "key bigint, doc_id bigint, places array<int>")
     first = index.groupBy("key").agg(F.min(F.struct("doc_id", "places")).alias("first"))
+    # a document asks for the places in the first holder once for each different block, however often it repeats the block
+    asked = F.when(F.col("leads"), F.col("first.places")).otherwise(F.array().cast("array<int>"))
     places = probes.join(first, "key").filter(F.col("doc_id") > F.col("first.doc_id")).select(F.explode(F.concat(
         F.array(F.struct("doc_id", "at")),
-        F.transform("first.places", lambda at: F.struct(F.col("first.doc_id").alias("doc_id"), at.alias("at"))))).alias("hit"))
+        F.transform(asked, lambda at: F.struct(F.col("first.doc_id").alias("doc_id"), at.alias("at"))))).alias("hit"))
     hits = places.groupBy(F.col("hit.doc_id").alias("doc_id")).agg(F.collect_set("hit.at").alias("hits"))
     around = known.join(hits, "doc_id").mapInArrow(
         lambda it: _around(it, window, block), "key bigint, doc_id bigint, place bigint")

@@ -1,9 +1,10 @@
 import random
+import statistics
 from collections import defaultdict
 
 import pytest
 
-from repsheet.llm.mixing import lay_out, mix_report, mix_sources, mixed_texts, source_targets
+from repsheet.llm.mixing import lay_out, mix_report, mix_sources, mixed_texts, slots, source_targets
 
 
 def expected_targets(sizes):
@@ -55,7 +56,26 @@ def test_texts_hold_the_words_of_their_spans(spark):
     want = defaultdict(list)
     for r in spans.orderBy("start").collect():
         want[r.shard, r["slot"]] += [f"d{r.doc_id}w{k}" for k in range(r.first_word, r.first_word + r.n_words)]
-    assert texts == want and all(slot < 4 for _, slot in texts)
+    assert texts == want
+    shards = defaultdict(list)
+    for shard, slot in texts:
+        shards[shard].append(slot)
+    assert all(sorted(own) == list(range(len(own))) for own in shards.values())
+
+
+def test_shards_get_random_counts_of_each_source(spark):
+    """The counts of a source in shards vary as in a random draw, and another seed gives another mix of the same size."""
+    docs = spark.createDataFrame([(i, "w " * 64, "abc"[i % 3]) for i in range(6000)], "doc_id long, text string, source string")
+    laid = lay_out(docs).persist()
+
+    def counts(seed):
+        return {(r.shard, r.place): r["count"] for r in slots(laid, shard=450, seed=seed).groupBy("shard", "place").count().collect()}
+
+    first, other = counts(1), counts(2)
+    assert first == counts(1) != other and sum(first.values()) == sum(other.values()) == 9000
+    own = [n for (_, place), n in first.items() if place == 0]
+    # 20 shards; a binomial draw of about 4000 slots has a deviation of 14 in each
+    assert len(own) == 20 and 7 < statistics.pstdev(own) < 24
 
 
 def test_no_rows(spark):

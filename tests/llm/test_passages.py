@@ -58,3 +58,11 @@ def test_other_columns_and_no_rows(spark):
     assert remove_repeated_passages(empty).collect() == []
     odd = spark.createDataFrame([(1, "b " * 60, "k", 1), (2, "b " * 60, None, 2)], "doc_id int, text string, version string, hits int")
     assert [(r.doc_id, r.n_removed) for r in remove_repeated_passages(odd).orderBy("doc_id").collect()] == [(1, 0), (2, 60)]
+
+
+def test_long_loops_of_one_word(spark):
+    """Two documents that repeat one word all along; work must not grow with the product of their lengths."""
+    docs = [(1, "- " * 60_000), (2, "- " * 60_000 + "end")]
+    got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeated_passages(
+        spark.createDataFrame(docs, "doc_id long, text string")).collect() if r.doc_id == 2}
+    assert got == {2: (60_001, 60_000, "end")}

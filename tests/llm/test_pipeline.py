@@ -22,11 +22,19 @@ def test_stages(spark, tmp_path):
     labels = [(i, int(not 3000 <= i < 4000), 0) for i in docs if i % 2 == 0 and not 1000 <= i < 3000]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    out = pipeline.run(spark, str(tmp_path))
-    assert out.columns == ["doc_id", "size", "source_size", "target", "taken"]
-    ids = [r.doc_id for r in out.collect()]
+    kept = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for n, (_, stage) in enumerate(pipeline.STAGES[:-1]):
+        stage(spark, kept, str(tmp_path)).write.parquet(f"{tmp_path}/{n}")
+        kept = spark.read.parquet(f"{tmp_path}/{n}")
+        assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars", "gone"]
+    ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == len(set(ids)) and not set(ids) - {*clean, 5000, None}
     assert len(set(clean) - set(ids)) <= 6  # the quality sample may pass over a few
+    out = pipeline.STAGES[-1][1](spark, kept, str(tmp_path)).collect()
+    words = {i: set(clean[i].split()) for i in ids if i in clean}
+    assert all(set(r.text.split()) <= set().union(*(words[i] for i in r.doc_ids)) for r in out)
+    total = sum(len(clean[i].split()) for i in words)
+    assert abs(sum(len(r.text.split()) for r in out) - 1.5 * total) < 0.02 * total
 
 
 def test_near_copies_from_four_fifths_on(spark):
