@@ -13,23 +13,27 @@ from pyspark.sql import functions as F
 
 from repsheet.llm.decontamination import find_leaks
 from repsheet.llm.lines import find_shared_lines, without_lines
-from repsheet.llm.mixing import mix_report
+from repsheet.llm.mixing import lay_out, mix_sources, mixed_texts
 from repsheet.llm.neardup import near_duplicates
 from repsheet.llm.resampling import quality_sample
 from repsheet.llm.tables import corpus_table, with_marks
+from repsheet.operators.ranges import checkpointed
 from repsheet.session import ensure_checkpoint_dir
 
 SIMILAR = 80  # per cent of shingles in common from which on documents are near duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that resemble those labelled good and not toxic."""
+    """Documents that resemble those labelled good and not toxic. Repeated rows stay or go together."""
     drawn = quality_sample(docs, corpus_table(spark, sf_dir, "labels")).select("doc_id", "version", F.lit(True).alias("drawn"))
     return with_marks(docs, drawn.distinct()).filter("drawn").select("row.*")
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier one has; those left without any word are dropped."""
+    """Documents without the lines that an earlier one has; those left without any word are dropped.
+
+    Documents that were null or empty before stay as they are, as do those without an id. Equal rows lose the same lines.
+    """
     left = without_lines(F.col("row.text"), F.col("gone"))
     cut = with_marks(docs, find_shared_lines(docs)).withColumn("left", left).filter(
         F.col("gone").isNull() | F.col("left").rlike(r"[^\x20\x09-\x0D]"))
@@ -46,14 +50,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Rows without text or id stay; repeated rows go together."""
     leaks = find_leaks(docs, corpus_table(spark, sf_dir, "benchmark")).select("doc_id", F.lit(True).alias("leaked")).distinct()
     return with_marks(docs, leaks).filter("leaked IS NULL").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mix_report(docs)
+    """The training text, by shard and slot, with the documents that each piece comes from.
+
+    Documents without words give nothing; repeated rows are mixed like others, and those without a source are one source.
+    """
+    return mixed_texts(docs, mix_sources(checkpointed(lay_out(docs))))
 
 
 STAGES = [
