@@ -34,6 +34,7 @@ ROWS = 6  # hashes of a band
 UNMET = 1 / 80_000  # odds at which a pair at the threshold shares no band
 BATCH = 64
 MISS = 1e-4
+BROADCAST = 2_000_000  # ids that each task may hold; above it they are joined by shuffle
 PASSES = 2  # in which each document names one other
 BLOCK = 512  # documents of a bucket that are compared together
 
@@ -199,15 +200,16 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     nearest = met.groupBy("doc_id").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")).select("a", F.col("doc_id").alias("b"))
     signatures = classes.select("doc_id", "signature")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        known = docs.filter("doc_id IS NOT NULL")
+    known = docs.filter("doc_id IS NOT NULL")
+
+    def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(known.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
+            pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")), side)
         return checkpointed(pairs.mapInArrow(lambda it: _verify(it, shingle, percent), "a bigint, b bigint"))
 
     for side in ("a", "b"):
         nearest = nearest.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"sign_{side}")), side)
-    links = verified(nearest.mapInArrow(lambda it: _prune(it, needed), "a bigint, b bigint"))
+    links = verified(nearest.mapInArrow(lambda it: _prune(it, needed), "a bigint, b bigint"), known)
 
     def mixed(rows: DataFrame) -> DataFrame:
         """Rows of buckets that hold several components so far, with their components."""
@@ -218,7 +220,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
 
     # most buckets are done with; what follows reads the others alone
     buckets = checkpointed(mixed(buckets).drop("component"))
-    signatures = checkpointed(signatures.join(buckets.select("doc_id").distinct(), "doc_id"))
+    left = checkpointed(buckets.select("doc_id").distinct())
+    left = F.broadcast(left) if left.count() <= BROADCAST else left
+    signatures = checkpointed(signatures.join(left, "doc_id", "left_semi"))
+    texts = checkpointed(known.join(left, "doc_id", "left_semi"))
 
     def apart(best: bool) -> DataFrame:
         """Verified links between documents that share a bucket and are in different components so far."""
@@ -229,7 +234,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
             "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
             F.collect_list(F.struct("doc_id", "component", "block", "signature")).alias("members"))
         return verified(members.select("members").mapInArrow(
-            lambda it: _compare(it, needed, best), "a bigint, b bigint").distinct())
+            lambda it: _compare(it, needed, best), "a bigint, b bigint").distinct(), texts)
 
     for _ in range(PASSES):
         found = apart(best=True)
