@@ -9,7 +9,8 @@
    dropped as soon as the posterior probability that it reaches the threshold falls below ``miss``. Pairs of one
    component need no comparison. Large buckets are cut into blocks, and blocks are compared two at a time.
 5. Survivors are verified on their full shingle sets. At first each document names only the one it is most like, which
-   joins most components with few pairs; then all pairs of components that are still apart are verified.
+   joins most components with few pairs. Buckets that are still mixed are then compared in full where they lie, which
+   returns only the links that join components.
 """
 
 from __future__ import annotations
@@ -131,28 +132,59 @@ def _prune(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[pa
             yield batch.select(["a", "b"]).take(pa.array(_likely(_table(batch["sign_a"]), _table(batch["sign_b"]), needed)[0]))
 
 
-def _compare(batches: Iterator[pa.RecordBatch], needed: np.ndarray, best: bool) -> Iterator[pa.RecordBatch]:
-    """Each row holds the documents of one or two blocks; returns likely pairs of different components.
+def _other(doc: np.ndarray, comp: np.ndarray, block: np.ndarray, i: int, signs: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents after ``i`` in other components that may be like it, and how many hashes agree.
 
-    ``best``: for each document only the pair whose signatures agree most.
+    Where there are two blocks, only those of the other one, as each block also stands alone in a row.
     """
+    apart = (comp != comp[i]) & (doc > doc[i])
+    other = np.flatnonzero(apart & (block != block[i]) if (block != block[0]).any() else apart)
+    likely, matches = _likely(signs[other], np.broadcast_to(signs[i], (len(other), HASHES)), needed)
+    return other[likely], matches
+
+
+def _best(batches: Iterator[pa.RecordBatch], needed: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each document of one or two blocks, the pair with one of another component whose signatures agree most."""
     for batch in batches:
         for row in range(batch.num_rows):
             members = batch["members"][row].values
             doc, comp, block = (members.field(k).to_numpy() for k in ("doc_id", "component", "block"))
+            signs, a, b = _table(members.field("signature")), [], []
+            for i in range(len(doc)) if (comp != comp[0]).any() else ():
+                other, matches = _other(doc, comp, block, i, signs, needed)
+                if len(other):
+                    a.append(doc[i])
+                    b.append(doc[other[matches.argmax()]])
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _links(batches: Iterator[pa.RecordBatch], needed: np.ndarray, length: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links between the components of one or two blocks, from comparing all likely pairs on their full sets.
+
+    Components that a link joins are one from then on, so there are fewer links than documents.
+    """
+    for batch in batches:
+        for row in range(batch.num_rows):
+            members = batch["members"][row].values
+            doc, comp, block = (members.field(k).to_numpy(zero_copy_only=False).copy() for k in ("doc_id", "component", "block"))
             if (comp == comp[0]).all():
                 continue
-            signs = _table(members.field("signature"))
-            two = (block != block[0]).any()
+            signs, a, b = _table(members.field("signature")), [], []
+            sets = shingle_sets(words(members.field("text")), length)
+            sizes = np.array([len(x) for x in sets])
             for i in range(len(doc)):
-                other = np.flatnonzero((comp != comp[i]) & (doc > doc[i]) & ((block != block[i]) if two else True))
-                if len(other):
-                    likely, matches = _likely(signs[other], np.broadcast_to(signs[i], (len(other), HASHES)), needed)
-                    other = other[likely]
-                    if best and len(other):
-                        other = other[[matches.argmax()]]
-                    if len(other):
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(other), doc[i])), pa.array(doc[other])], ["a", "b"])
+                other, _ = _other(doc, comp, block, i, signs, needed)
+                if not len(other):
+                    continue
+                joined, own = np.concatenate([sets[j] for j in other]), sets[i]
+                held = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+                both = np.add.reduceat(held.astype(np.int64), np.append(0, np.cumsum(sizes[other])[:-1]))
+                linked = other[(both > 0) & (100 * both >= percent * (sizes[i] + sizes[other] - both))]
+                groups, first = np.unique(comp[linked], return_index=True)
+                a += [doc[i]] * len(first)
+                b += doc[linked[first]].tolist()
+                comp[np.isin(comp, groups)] = comp[i]
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], length: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -223,25 +255,25 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHIN
     left = checkpointed(buckets.select("doc_id").distinct())
     left = F.broadcast(left) if left.count() <= BROADCAST else left
     signatures = checkpointed(signatures.join(left, "doc_id", "left_semi"))
-    texts = checkpointed(known.join(left, "doc_id", "left_semi"))
+    texts = checkpointed(known.join(left, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text")))
 
-    def apart(best: bool) -> DataFrame:
-        """Verified links between documents that share a bucket and are in different components so far."""
+    def members(told: DataFrame) -> DataFrame:
+        """The documents of mixed buckets, by one or two blocks of a bucket, with what is ``told`` of each."""
         blocks = F.ceil(F.col("n") / BLOCK).cast("int")
         own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-        members = mixed(buckets).join(signatures, "doc_id").withColumn("block", own).withColumn(
+        return mixed(buckets).join(told, "doc_id").withColumn("block", own).withColumn(
             "other", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy(
             "key", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")).agg(
-            F.collect_list(F.struct("doc_id", "component", "block", "signature")).alias("members"))
-        return verified(members.select("members").mapInArrow(
-            lambda it: _compare(it, needed, best), "a bigint, b bigint").distinct(), texts)
+            F.collect_list(F.struct("component", "block", *told.columns)).alias("members")).select("members")
 
     for _ in range(PASSES):
-        found = apart(best=True)
+        found = verified(members(signatures).mapInArrow(lambda it: _best(it, needed), "a bigint, b bigint").distinct(), texts)
         if not found.head(1):
             break
         links = links.union(found)
-    groups = components(links.union(apart(best=False)).union(copies)).withColumnRenamed("node", "doc_id")
+    rest = members(signatures.join(texts, "doc_id")).mapInArrow(
+        lambda it: _links(it, needed, shingle, percent), "a bigint, b bigint")
+    groups = components(links.union(rest).union(copies)).withColumnRenamed("node", "doc_id")
     return signed.select("doc_id", "n_shingles").join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component") == F.col("doc_id"), F.lit(True)).alias("kept"))
