@@ -85,6 +85,22 @@ def test_product_changes_keep_one_open_version(spark):
     assert int(spend) == 60
 
 
+def test_pack_changes_write_components_and_versions(spark):
+    # made-up bundles: K is known and gets a new price, N is created and edited later
+    t = tables_from_rows(spark, {"packs": [dict(pack_code="K", name="Kit", price=10)],
+                                 "pack_items": [dict(pack_code="K", product_code="A", qty=1)],
+                                 "pack_versions": [dict(pack_code="K", price=10, valid_from="2024/01/01 00:00:00")]})
+    at = lambda month: dt.datetime(2025, month, 1)
+    changes = spark.createDataFrame(
+        [("K", "Kit", D(12), [("B", 9)], at(2), 1), ("N", "New", D(5), [("A", 2), ("B", 1)], at(1), 1), ("N", "Newer", D(6), None, at(3), 2)],
+        "pack_code string, name string, price decimal(18,2), items array<struct<code:string,qty:long>>, changed_at timestamp_ntz, seq long")
+    packs, items, versions = ops.apply_pack_changes(t, changes)
+    assert {(r.pack_code, r.name, int(r.price)) for r in packs.collect()} == {("K", "Kit", 12), ("N", "Newer", 6)}
+    assert {(r.pack_code, r.product_code, r.qty) for r in items.collect()} == {("K", "A", 1), ("N", "A", 2), ("N", "B", 1)}
+    got = sorted((r.pack_code, int(r.price), r.valid_from[:7], (r.valid_to or "open")[:7]) for r in versions.collect())
+    assert got == [("K", 10, "2024/01", "2025/02"), ("K", 12, "2025/02", "open"), ("N", 5, "2025/01", "2025/03"), ("N", 6, "2025/03", "open")]
+
+
 def test_payment_posting_defaults_blank_dates(spark):
     t = tables_from_rows(spark, {"payments": []})
     batch = tables_from_rows(spark, {"payments": [
