@@ -153,6 +153,16 @@ def post_payments(t: Tables, batch: DataFrame, as_of: dt.datetime, cfg: StudioCo
         "payment_id", "member_id", "amount", F.col("paid_at_text").alias("paid_at"), "username", "method")
 
 
+def split_changes(changes: DataFrame, code: str) -> tuple[DataFrame, DataFrame]:
+    """Split catalog changes into those that can be applied and the others, which get a ``reason``.
+
+    A change needs the record's ``code``, a date (``changed_at``) and a ``name``. Every row is in exactly one of both.
+    """
+    reason = F.when(F.col(code).isNull(), "no code").when(F.col("changed_at").isNull(), "no date").when(
+        F.col("name").isNull(), "no name")
+    return changes.filter(reason.isNull()), changes.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
 def _history_rows(changes: DataFrame, code: str, value_cols: list[str]) -> DataFrame:
     """Type-2 versions from ordered changes: each change opens a version that the next change of the code closes."""
     nxt = Window.partitionBy(code).orderBy("changed_at", "seq")

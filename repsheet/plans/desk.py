@@ -123,14 +123,22 @@ def void_charges(t: Tables, void_ids: DataFrame, output: str | None = None) -> D
 
 
 def change_products(t: Tables, changes: DataFrame, output: str | None = None) -> DataFrame:
-    """Apply product creations, edits and restocks; writes products and their history, and returns the history."""
-    products, versions = maintenance.apply_product_changes(t, changes)
-    folder = write_run(t.spark, "product-changes", output, products=products, product_versions=versions)
+    """Apply product creations, edits and restocks; writes products and their history, and returns the history.
+
+    Changes without a code, date or name aren't applied; they are written to ``quarantine`` with the reason.
+    """
+    usable, rest = maintenance.split_changes(changes, "product_code")
+    products, versions = maintenance.apply_product_changes(t, usable)
+    folder = write_run(t.spark, "product-changes", output, products=products, product_versions=versions, quarantine=rest)
     return t.spark.read.parquet(f"{folder}/product_versions")
 
 
 def change_packs(t: Tables, changes: DataFrame, output: str | None = None) -> DataFrame:
-    """Apply bundle creations and edits; writes bundles, components and price history, and returns the history."""
-    packs, items, versions = maintenance.apply_pack_changes(t, changes)
-    folder = write_run(t.spark, "pack-changes", output, packs=packs, pack_items=items, pack_versions=versions)
+    """Apply bundle creations and edits; writes bundles, components and price history, and returns the history.
+
+    Changes without a code, date or name aren't applied; they are written to ``quarantine`` with the reason.
+    """
+    usable, rest = maintenance.split_changes(changes, "pack_code")
+    packs, items, versions = maintenance.apply_pack_changes(t, usable)
+    folder = write_run(t.spark, "pack-changes", output, packs=packs, pack_items=items, pack_versions=versions, quarantine=rest)
     return t.spark.read.parquet(f"{folder}/pack_versions")

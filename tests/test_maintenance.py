@@ -101,6 +101,14 @@ def test_pack_changes_write_components_and_versions(spark):
     assert got == [("K", 10, "2024/01", "2025/02"), ("K", 12, "2025/02", "open"), ("N", 5, "2025/01", "2025/03"), ("N", 6, "2025/03", "open")]
 
 
+def test_changes_without_code_date_or_name_are_set_aside(spark):
+    at = dt.datetime(2025, 1, 1)
+    rows = [("A", "Bar", at), (None, "Bar", at), ("A", "Bar", None), ("B", None, at), (None, None, None), ("A", "Bar", at)]
+    usable, rest = ops.split_changes(spark.createDataFrame(rows, "product_code string, name string, changed_at timestamp_ntz"), "product_code")
+    assert [tuple(r) for r in usable.collect()] == [("A", "Bar", at)] * 2
+    assert sorted(r.reason for r in rest.collect()) == ["no code", "no code", "no date", "no name"]
+
+
 def test_payment_posting_defaults_blank_dates(spark):
     t = tables_from_rows(spark, {"payments": []})
     batch = tables_from_rows(spark, {"payments": [
