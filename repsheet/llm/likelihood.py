@@ -33,7 +33,7 @@ AROUND = tuple(step for step in range(-REACH, REACH + 1) if step)
 WIDTH, HIDDEN = 12, 16
 WARM = 16  # the first round learns from one run of words in so many
 RATE = 0.1
-FEWEST, MOST = 256, 8192  # words in a training step, which grow as a task learns
+FEWEST, MOST = 256, 16384  # words in a training step, which grow as a task learns
 PIECES = 256  # in which tasks send their parameters
 
 
