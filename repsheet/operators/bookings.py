@@ -536,6 +536,15 @@ def coach_sessions(t: Tables, name_text: str, start: dt.datetime | dt.date, end:
             .join(F.broadcast(coach), "coach_id").select("training_id", "coach_id"))
 
 
+def _without_sessions(charges: DataFrame, removed: DataFrame) -> DataFrame:
+    """The charges that bill none of the ``removed`` sessions.
+
+    Most charges bill no session. They don't take part in the join, which would send them all to one task.
+    """
+    billing = charges.filter("training_id IS NOT NULL").join(removed.select("training_id"), "training_id", "left_anti")
+    return billing.unionByName(charges.filter("training_id IS NULL"))
+
+
 def purge_coach_sessions(t: Tables, name_text: str, start: dt.datetime | dt.date,
                          end: dt.datetime | dt.date) -> ImportResult:
     """Delete a coach's sessions (see ``coach_sessions``) and the charges that billed them, without restocking.
@@ -548,7 +557,7 @@ def purge_coach_sessions(t: Tables, name_text: str, start: dt.datetime | dt.date
         .unionByName(charges.select(F.lit("charge").alias("kind"), F.col("charge_id").alias("id"), "coach_id"))
     tables = t.with_tables(
         trainings=t.trainings.join(removed.select("training_id"), "training_id", "left_anti"),
-        charges=t.charges.join(removed.select("training_id"), "training_id", "left_anti"),
+        charges=_without_sessions(t.charges, removed),
     )
     return ImportResult(outcomes, tables, outcomes.limit(0))
 

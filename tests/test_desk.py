@@ -1,8 +1,11 @@
 """Desk jobs on made-up rows: outcomes, and the tables they write, read back."""
 
 import datetime as dt
+from collections import Counter
 
-from repsheet.operators.bookings import week_of
+from pyspark.sql import functions as F
+
+from repsheet.operators.bookings import purge_coach_sessions, week_of
 from repsheet.plans import desk
 from repsheet.sources.sinks import write_tables
 from repsheet.sources.tables import tables_from_rows
@@ -34,6 +37,21 @@ def test_week_purge_keeps_other_weeks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/charges").count() == 0
 
 
+def test_purge_spreads_charges_without_session(spark):
+    """Made-up charges of which nearly all bill no session."""
+    t = studio(spark).with_tables(charges=tables_from_rows(spark, {"charges": [
+        dict(charge_id=i, training_id=i if i < 4 else None) for i in range(800)]}).charges)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = purge_coach_sessions(t, "Leo", dt.date(2025, 7, 14), dt.date(2025, 7, 20)).tables.charges
+        rows = left.select("charge_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(r.charge_id for r in rows) == [0, *range(2, 800)]
+    assert max(Counter(r.task for r in rows).values()) < 400
+
+
 def test_charge_purge_keeps_sessions(spark, scratch):
     write_tables(studio(spark), f"{scratch}/in")
     gone = desk.coach_charge_purge(spark, f"{scratch}/in", "Leo", dt.date(2025, 7, 1), dt.date(2025, 7, 31), f"{scratch}/out")
