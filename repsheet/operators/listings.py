@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repsheet.config import DEFAULT, StudioConfig
@@ -22,7 +22,7 @@ from repsheet.functions.dates import (
     written_date,
 )
 from repsheet.functions.money import round_pesos
-from repsheet.operators.lines import flatten_lines, pack_lines, product_lines
+from repsheet.operators.lines import flatten_lines
 from repsheet.sources.schemas import TEXT_DATE_COLUMNS
 from repsheet.sources.tables import Tables
 
@@ -148,15 +148,28 @@ def pack_contents(t: Tables) -> DataFrame:
     return rows.withColumn("list_price", F.sum(F.col("qty") * F.col("unit_price")).over(per_pack).cast("decimal(18,2)"))
 
 
-def charge_contents(t: Tables) -> DataFrame:
-    """Distinct (charge, code, name, qty) lines of each charge of a registered member; bundles not expanded."""
-    charges = t.charges.join(t.members.select("member_id"), "member_id", "left_semi")
-    products = t.small("products", t.products.select(F.col("product_code").alias("code"), "name"))
-    packs = t.small("packs", t.packs.select(F.col("pack_code").alias("code"), "name"))
-    prod = product_lines(charges).filter(F.col("qty").isNotNull()).join(products, "code")
-    pack = pack_lines(charges).filter(F.col("qty").isNotNull()).join(packs, "code")
-    cols = ["charge_id", "code", "name", "qty"]
-    return prod.select(cols).unionByName(pack.select(cols)).distinct()
+def charge_contents(t: Tables, charges_per_task: int = 500_000) -> DataFrame:
+    """Distinct (charge, code, name, qty) lines of each charge of a registered member; bundles not expanded.
+
+    One member, the counter's walk-in account, has a large share of all charges. The join therefore holds only the members
+    in memory, and the charges are then dealt out by their id, about ``charges_per_task`` to each task.
+    """
+    members = t.members.select("member_id").hint("shuffle_hash")
+    charges = t.charges.select("charge_id", "member_id", "products", "packs").join(members, "member_id", "left_semi")
+    tasks = t.charges.count() // charges_per_task + 1
+
+    def tagged(column: str) -> Column:
+        return F.transform(F.coalesce(column, F.array()), lambda line: F.struct(
+            F.lit(column).alias("kind"), line["code"].alias("code"), line["qty"].alias("qty")))
+
+    lines = charges.repartition(tasks, "charge_id").select(
+        "charge_id", F.explode(F.array_distinct(F.concat(tagged("products"), tagged("packs")))).alias("line"))
+    names = t.products.select(F.lit("products").alias("kind"), F.col("product_code").alias("code"), "name").unionByName(
+        t.packs.select(F.lit("packs").alias("kind"), F.col("pack_code").alias("code"), "name"))
+    if t.is_small("products") and t.is_small("packs"):
+        names = F.broadcast(names)
+    return lines.select("charge_id", "line.*").filter("qty IS NOT NULL").join(names, ["kind", "code"]).select(
+        "charge_id", "code", "name", "qty").distinct()
 
 
 def weekly_cashier_activity(t: Tables, as_of: dt.datetime, cfg: StudioConfig = DEFAULT) -> DataFrame:

@@ -1,6 +1,9 @@
 import pytest
+from pyspark.sql import functions as F
 
+from repsheet.operators.listings import charge_contents
 from repsheet.plans import listings
+from repsheet.sources.tables import tables_from_rows
 from tests.oracle import assert_same
 
 CASES = [
@@ -32,3 +35,17 @@ def test_journal_is_newest_first_with_undated_last(spark, sf001):
     dated = [r.sold_at for r in rows if r.sold_at is not None]
     assert dated == sorted(dated, reverse=True)
     assert all(r.sold_at is None for r in rows[len(dated):])
+
+
+def test_contents_of_a_busy_member_are_dealt_out(spark):
+    """Made-up charges that nearly all belong to one member."""
+    t = tables_from_rows(spark, {
+        "members": [dict(member_id="counter"), dict(member_id="m")],
+        "products": [dict(product_code="a", name="Towel")], "packs": [dict(pack_code="a", name="Towel"), dict(pack_code="b", name="Plan")],
+        "charges": [dict(charge_id=i, member_id="m" if i == 7 else "counter", products=[("a", 1), ("a", 1), ("x", 1), ("a", None)],
+                         packs=[("a", 1), ("b", 2)] if i % 2 else None) for i in range(400)] + [dict(charge_id=900, member_id="gone", products=[("a", 1)])]})
+    found = charge_contents(t, charges_per_task=20)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        [(i, "a", "Towel", 1) for i in range(400)] + [(i, "b", "Plan", 2) for i in range(1, 400, 2)])
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 100
