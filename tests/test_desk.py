@@ -52,6 +52,21 @@ def test_purge_spreads_charges_without_session(spark):
     assert max(Counter(r.task for r in rows).values()) < 400
 
 
+def test_week_purge_spreads_charges_without_session(spark, scratch):
+    """Made-up charges of which nearly all bill no session: they are written as several files of like size."""
+    write_tables(studio(spark).with_tables(charges=tables_from_rows(spark, {"charges": [
+        dict(charge_id=i, training_id=i if i < 4 else None) for i in range(800)]}).charges), f"{scratch}/in")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        desk.coach_purge_week(spark, f"{scratch}/in", "Leo", AS_OF, f"{scratch}/out")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    written = spark.read.parquet(f"{scratch}/out/charges").groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in written) == 798
+    assert max(r["count"] for r in written) < 400
+
+
 def test_charge_purge_keeps_sessions(spark, scratch):
     write_tables(studio(spark), f"{scratch}/in")
     gone = desk.coach_charge_purge(spark, f"{scratch}/in", "Leo", dt.date(2025, 7, 1), dt.date(2025, 7, 31), f"{scratch}/out")
