@@ -3,15 +3,19 @@
 Documents are indexed in shards, where they lie. Document frequencies and the mean length are those of the whole corpus,
 so scores from different shards compare, and the best k of all shards' best k are exact.
 
-In a shard, a query first adds up its rarer terms. The k-th best score so far is a threshold. As in WAND, a document is
-looked at further only if the largest possible scores of the frequent terms could lift it to the threshold; then only if
-the largest scores that these terms reach in its block of 64 documents could. What is left is scored in full.
+A part of the documents is searched first, then ever larger ones. The k-th best score of a query so far is a threshold for
+those that follow, so that each part returns only a few documents for a query, however many shards it has.
+
+In a shard, queries first add up their rarer terms. A query goes on only if the largest scores that its frequent terms reach
+in some block of 64 documents could lift one to the threshold. Those left are scored by one product of matrices in single
+precision, and the documents that may be among the best are then scored in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,9 @@ TOP = 10
 SHARD_WORDS = 3_000_000
 BLOCK = 64
 FREQUENT = 0.05  # share of a shard's documents from which on a term's scores are kept as a full row
+CELLS = 2_000_000  # scores of queries that are added up together
+ROUNDED = 0.998  # what is left of a score at least, whatever single precision takes from it
+GROWTH = 4  # how many times as many documents have been searched after each further part
 QUERY_TERMS = 4_000_000  # of the queries that are sent to all shards at once; 12 bytes each
 
 
@@ -96,34 +103,46 @@ class Shard:
             part = slice(self.begin[t], self.begin[t + 1])
             self.full[i, self.docs[part]] = self.score[part]
         self.blocks = self.full.reshape(len(frequent), -(-self.n // BLOCK), BLOCK).max(2)
-        self.most = self.blocks.max(1) if len(frequent) else np.zeros(0)
-
-    def search(self, at: np.ndarray, weights: np.ndarray, k: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best documents with a score above 0 and at least ``threshold``, and their scores."""
-        row = self.row[at]
-        often = row >= 0
-        rare, begin = at[~often], self.begin[at[~often]]
-        size = self.begin[rare + 1] - begin
-        ends = np.cumsum(size)
-        which = np.repeat(begin - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)
-        total = np.bincount(self.docs[which], self.score[which] * np.repeat(weights[~often], size), self.n)
-        row, weights = row[often], weights[often]
-        finish = lambda docs: total[docs] + weights @ self.full[row[:, None], docs]
-        if self.n > k:
-            ahead = np.argpartition(total, -k)[-k:]
-            threshold = max(threshold, finish(ahead).min() - 1e-9)
-        near = np.flatnonzero(total + weights @ self.most[row] >= threshold)
-        if len(near) > 4 * k:
-            near = near[total[near] + (weights @ self.blocks[row])[near // BLOCK] >= threshold]
-        scores = finish(near)
-        near, scores = near[scores > 0], scores[scores > 0]
-        best = np.lexsort((self.ids[near], -scores))[:k]
-        return self.ids[near[best]], scores[best]
-
-
-def _search(batches: Iterator[pa.RecordBatch], queries: Queries, k: int, shard_words: int) -> Iterator[pa.RecordBatch]:
+        self.rough = self.full.astype(np.float32)
+
+    def search(self, queries: Queries, k: int, floor: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Queries by number, each with its ``k`` best documents that score above 0 and at least its ``floor``, and their scores.
+
+        Queries are scored together, as many as fit ``CELLS``. Those that find nothing are left out.
+        """
+        owner = np.repeat(np.arange(len(queries.ids)), np.diff(queries.first))
+        row, size = self.row[queries.at], np.diff(self.begin)[queries.at] * (self.row[queries.at] < 0)
+        width = self.blocks.shape[1] * BLOCK
+        groups = np.cumsum(np.bincount(owner, size, len(queries.ids)) + width) // CELLS
+        ends = [*np.flatnonzero(np.diff(groups)) + 1, len(queries.ids)]
+        for start, end in zip([0, *ends], ends):
+            part = slice(queries.first[start], queries.first[end])
+            weights, own, often = queries.weights[queries.at[part]], owner[part] - start, row[part] >= 0
+            count = size[part][~often]
+            last = np.cumsum(count)
+            which = np.repeat(self.begin[queries.at[part][~often]] - last + count, count) + np.arange(count.sum())
+            total = np.bincount(np.repeat(own[~often] * width, count) + self.docs[which], self.score[which] * np.repeat(
+                weights[~often], count), (end - start) * width).reshape(end - start, width)
+            asked = np.zeros((end - start, len(self.full)))
+            asked[own[often], row[part][often]] = weights[often]
+            most = (total.reshape(end - start, -1, BLOCK).max(2) + asked @ self.blocks).max(1)
+            alive = np.flatnonzero(most >= floor[start:end] * ROUNDED)
+            about = total[alive] + asked[alive].astype(np.float32) @ self.rough
+            for i, scores in zip(alive, about[:, :self.n]):
+                near = np.flatnonzero(scores >= max(floor[start + i] * ROUNDED, 1e-12))
+                if len(near) > k:
+                    near = near[scores[near] >= np.partition(scores[near], -k)[-k] * ROUNDED]
+                terms = np.flatnonzero(asked[i])
+                exact = total[i, near] + (asked[i, terms, None] * self.full[terms[:, None], near]).sum(0)
+                near, exact = near[exact >= floor[start + i]], exact[exact >= floor[start + i]]
+                best = np.lexsort((self.ids[near], -exact))[:k]
+                if len(best):
+                    yield start + i, self.ids[near[best]], exact[best]
+
+
+def _search(batches: Iterator[pa.RecordBatch], queries: Queries, floor: np.ndarray, k: int, shard_words: int) -> Iterator[pa.RecordBatch]:
     gathered: list[tuple] = []
-    floor = np.zeros(len(queries.ids))  # the k-th best score of each query in the shards before
+    floor = floor.copy()  # the k-th best score of each query so far
 
     def answers() -> pa.RecordBatch:
         shift = np.cumsum([0, *(len(g[0]) for g in gathered)])
@@ -132,10 +151,8 @@ def _search(batches: Iterator[pa.RecordBatch], queries: Queries, k: int, shard_w
         gathered.clear()
         # so many rows hold k different documents besides the query itself, even if the most repeated ones score best
         rows = int(np.sort(np.unique(shard.ids, return_counts=True)[1])[-(k + 1):].sum())
-        query, docs, scores = [], [], []
-        for i in range(len(queries.ids)):
-            at = queries.at[queries.first[i]:queries.first[i + 1]]
-            found, score = shard.search(at, queries.weights[at], rows, floor[i])
+        query, docs, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for i, found, score in shard.search(queries, rows, floor):
             best = np.sort(np.unique(found, return_index=True)[1])
             best = best[found[best] != queries.ids[i]][:k]
             found, score = found[best], score[best]
@@ -183,7 +200,17 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP, shard_words: int =
     weight = F.log1p((total["n"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
     asked = checkpointed(asked.join(frequencies, "term").select("query_id", "term", weight.alias("weight")))
     parts = max(1, -(-asked.count() // QUERY_TERMS))
-    found = None
+    # thresholds are of use once there are several shards with enough documents
+    shards = max(1, min(total["words"] // shard_words, total["n"] // (10 * k)))
+    steps = ceil(log(shards, GROWTH))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(GROWTH ** steps))
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+
+    def ranked(found: DataFrame) -> DataFrame:
+        found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
+        return found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k)
+
+    every = None
     for part in range(parts):
         rows = asked.filter(F.pmod(F.xxhash64("query_id"), F.lit(parts)) == part).toArrow()  # about QUERY_TERMS
         terms, which, at = np.unique(rows["term"].to_numpy().view(np.uint64), return_index=True, return_inverse=True)
@@ -192,12 +219,23 @@ def search(docs: DataFrame, queries: DataFrame, k: int = TOP, shard_words: int =
         sent = docs.sparkSession.sparkContext.broadcast(Queries(
             ids, np.searchsorted(query[order], np.arange(len(ids) + 1)), at[order].astype(np.int32), terms,
             rows["weight"].to_numpy()[which], max(1.0, total["words"] / total["n"])))
-        best = docs.mapInArrow(lambda it, sent=sent: _search(it, sent.value, k, shard_words), "query_id bigint, doc_id bigint, score double")
-        found = best if found is None else found.union(best)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    found = found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score"))
-    return found.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "doc_id", "score")
+        floor, found = np.zeros(len(ids)), None
+        for step in range(steps + 1):
+            some = docs.filter((place >= (GROWTH ** (step - 1) if step else 0)) & (place < GROWTH ** step))
+            if step < steps:  # few documents of each file: gathered, so that they fill whole shards
+                some = some.repartition(max(1, shards * GROWTH ** step // GROWTH ** steps))
+            known = docs.sparkSession.sparkContext.broadcast(floor)
+            best = some.mapInArrow(lambda it, sent=sent, known=known: _search(it, sent.value, known.value, k, shard_words),
+                                   "query_id bigint, doc_id bigint, score double")
+            found = best if found is None else found.union(best)
+            if step < steps:
+                found = checkpointed(ranked(found).drop("rank"))
+                last = found.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("score")).filter(
+                    F.col("n") == k).toArrow()  # a row for each query that was sent
+                floor = np.zeros(len(ids))
+                floor[np.searchsorted(ids, last["query_id"].to_numpy())] = last["score"].to_numpy() - 1e-9
+        every = found if every is None else every.union(found)
+    return ranked(every).select("query_id", "rank", "doc_id", "score")
 
 
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -3,9 +3,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from repsheet.llm.search import search
+from repsheet.llm.search import Queries, _search, _terms, search
 
 
 def expected(docs, queries, k):
@@ -55,3 +57,15 @@ def test_no_rows(spark):
     docs, queries = (spark.createDataFrame([], f"{k} long, text string") for k in ("doc_id", "query_id"))
     assert search(docs, queries).collect() == []
     assert search(spark.createDataFrame([(1, "a")], "doc_id long, text string"), queries).collect() == []
+
+
+def test_only_documents_above_the_known_scores_are_returned():
+    """Of a made-up shard, only what may still be among the best leaves it."""
+    docs = pa.RecordBatch.from_pydict({"doc_id": list(range(90)), "text": [f"common word{i % 30} {'x ' * i}" for i in range(90)]})
+    terms = np.unique(_terms(pa.array(["common word7"]))[0])
+    queries = Queries(np.array([500]), np.array([0, 2]), np.array([0, 1], np.int32), terms, np.ones(2), 40.0)
+    found = lambda floor: pa.Table.from_batches(_search(iter([docs]), queries, np.array([floor]), 10, 1_000)).to_pydict()
+    every = found(0.0)
+    assert every["doc_id"][:2] == [7, 37]
+    assert found(every["score"][1])["doc_id"] == [7, 37]
+    assert found(100.0)["doc_id"] == []
