@@ -18,7 +18,7 @@ from repsheet.llm.neardup import near_duplicates
 from repsheet.llm.resampling import quality_sample
 from repsheet.llm.tables import corpus_table, with_marks
 from repsheet.operators.ranges import checkpointed
-from repsheet.session import ensure_checkpoint_dir
+from repsheet.session import ensure_checkpoint_dir, shuffle_files_removed
 
 SIMILAR = 80  # per cent of shingles in common from which on documents are near duplicates
 
@@ -78,6 +78,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{spark.sparkContext.getCheckpointDir()}/pipeline-{uuid.uuid4()}"
     docs = corpus_table(spark, sf_dir, "documents")
     for n, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{n}")
+        kept = stage(spark, docs, sf_dir)
+        with shuffle_files_removed(spark):
+            kept.select("*").write.parquet(f"{folder}/{n}")
         docs = spark.read.parquet(f"{folder}/{n}")
     return docs

@@ -74,8 +74,12 @@ def assign_ids(df: DataFrame, order: list[str], start: Column | int, out: str, g
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage (survives lost executors)."""
-    from repsheet.session import ensure_checkpoint_dir
+    """Materialise ``df`` in the session's checkpoint folder and cut its lineage (survives lost executors).
+
+    The shuffle files that lead to it are removed at once: jobs of many passes would otherwise keep those of all.
+    """
+    from repsheet.session import ensure_checkpoint_dir, shuffle_files_removed
 
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with shuffle_files_removed(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)  # a plan of its own, as ``df`` may be run again

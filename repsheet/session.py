@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return configured
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark removes the shuffle files of each job on DataFrames as soon as it has ended.
+
+    For jobs that store their result. A DataFrame that is run again has to shuffle again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def local_test_session(cores: int = 8) -> SparkSession:
     """A local session for tests and examples with its own fresh checkpoint folder."""
     checkpoint = tempfile.mkdtemp(prefix="repsheet-ckpt-")

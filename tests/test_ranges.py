@@ -1,11 +1,13 @@
 """The range look-up helpers checked against brute force on made-up rows, including frames across midnight."""
 
 import datetime as dt
+import os
 import random
+import time
 
 from pyspark.sql import functions as F
 
-from repsheet.operators.ranges import assign_ids, frame_aggregate
+from repsheet.operators.ranges import assign_ids, checkpointed, frame_aggregate
 
 
 def test_frame_aggregate_matches_brute_force(spark):
@@ -41,3 +43,17 @@ def test_assign_ids_of_many_rows_are_unique(spark):
     df = spark.range(1_200_000, numPartitions=12).select((F.col("id") * 7919 % 1_200_007).alias("k"))
     got = assign_ids(df, ["k"], 0, "new_id").agg(F.count_distinct("new_id"), F.min("new_id"), F.max("new_id")).first()
     assert tuple(got) == (1_200_000, 1, 1_200_000)
+
+
+def test_checkpoint_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {f for folder in folders for _, _, names in os.walk(folder) for f in names if f.startswith("shuffle_")}
+    before = files()
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert checkpointed(counts).count() == 7
+    end = time.monotonic() + 20  # they are removed in the background
+    own = lambda: {f for f in files() - before if f.endswith(".data")}
+    while len(own()) > 1 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert len(own()) <= 1  # that of the count above
+    assert counts.count() == 7
