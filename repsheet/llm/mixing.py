@@ -124,13 +124,15 @@ def mixed_texts(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     Words are joined by one space. ``docs`` are those that were laid out, ``spans`` what ``mix_sources`` returns for them.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("version"), "text").dropDuplicates(
-        ["doc_id", "version"]).select("doc_id", "version", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    # without nulls, rows that were grouped by this key are joined by it where they are, so that texts move once
+    key = [F.col("doc_id").isNull().alias("no_id"), F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)).alias("id"), "version"]
+    names = ["no_id", "id", "version"]
+    texts = docs.withColumn("version", F.xxhash64("text")).select(*key, "text").dropDuplicates(names).select(
+        *names, F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
     # all spans of a document at once, so that its words are found once
-    asked = spans.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct(
+    asked = spans.groupBy(*key).agg(F.collect_list(F.struct(
         "shard", "slot", "start", F.col("first_word").cast("int").alias("first"), F.col("n_words").cast("int").alias("n"))).alias("spans"))
-    joined = asked.join(texts, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")))
-    taken = joined.select("doc_id", F.explode(F.transform("spans", lambda s: F.struct(
+    taken = asked.join(texts, names).select(F.when(~F.col("no_id"), F.col("id")).alias("doc_id"), F.explode(F.transform("spans", lambda s: F.struct(
         s["shard"].alias("shard"), s["slot"].alias("slot"), s["start"].alias("start"),
         F.array_join(F.slice("words", s["first"] + 1, s["n"]), " ").alias("text")))).alias("span"))
     parts = F.array_sort(F.collect_list(F.struct("span.start", "doc_id", "span.text")))

@@ -3,6 +3,7 @@ import statistics
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from repsheet.llm.mixing import lay_out, mix_report, mix_sources, mixed_texts, slots, source_targets
 
@@ -80,3 +81,20 @@ def test_shards_get_random_counts_of_each_source(spark):
 
 def test_no_rows(spark):
     assert mix_report(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
+
+
+def test_texts_are_shuffled_once(spark):
+    """The texts, the spans and the slots: one shuffle each."""
+    docs = spark.createDataFrame([(1, "a b"), (None, "c d"), (0, "e")], "doc_id long, text string").repartition(2)
+    spans = docs.select(F.lit(0).alias("shard"), F.coalesce("doc_id", F.lit(7)).alias("slot"), F.lit(0).alias("start"), "doc_id",
+                        F.xxhash64("text").alias("version"), F.lit(0).alias("first_word"), F.lit(2).alias("n_words"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mixed = mixed_texts(docs, spans)
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        rows = {(r.slot, *r.doc_ids, r.text) for r in mixed.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == {(1, 1, "a b"), (7, None, "c d"), (0, 0, "e")}
+    assert plan.count("Exchange hashpartitioning") == 3
