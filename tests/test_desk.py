@@ -5,7 +5,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from repsheet.operators.bookings import purge_coach_sessions, week_of
+from repsheet.operators.bookings import purge_coach_charges, purge_coach_sessions, week_of
 from repsheet.plans import desk
 from repsheet.sources.sinks import write_tables
 from repsheet.sources.tables import tables_from_rows
@@ -67,6 +67,19 @@ def test_week_purge_spreads_charges_without_session(spark, scratch):
     assert max(r["count"] for r in written) < 400
 
 
+def test_purges_shuffle_no_stored_rows(spark):
+    """The few removed sessions go to the stored ones and to the charges, however large Spark takes them to be."""
+    t, week = studio(spark), (dt.date(2025, 7, 14), dt.date(2025, 7, 20))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        purged = purge_coach_sessions(t, "Leo", *week)
+        for left in (purged.outcomes, purged.tables.trainings, purged.tables.charges, purge_coach_charges(t, "Leo", *week)[1]):
+            assert "hashpartitioning" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_charge_purge_keeps_sessions(spark, scratch):
     write_tables(studio(spark), f"{scratch}/in")
     gone = desk.coach_charge_purge(spark, f"{scratch}/in", "Leo", dt.date(2025, 7, 1), dt.date(2025, 7, 31), f"{scratch}/out")
