@@ -34,6 +34,7 @@ WIDTH, HIDDEN = 12, 16
 WARM = 16  # the first round learns from one run of words in so many
 RATE = 0.1
 FEWEST, MOST = 256, 16384  # words in a training step, which grow as a task learns
+ROWS = 1024  # words whose chances are worked out at once, so that these stay in the processor's cache
 PIECES = 256  # in which tasks send their parameters
 
 
@@ -164,7 +165,9 @@ def _descend(values: np.ndarray, seen: np.ndarray, slope: np.ndarray, rows=slice
 def _step(run: _Run, seen: tuple[np.ndarray, ...]) -> None:
     """Learn from a run of words: one step down the gradient of their log-loss."""
     net, hidden = run.net, run.hidden
-    miss = _misses(hidden, net.blocks, run.wanted // BLOCK)
+    miss = np.empty((run.n, BLOCKS + 1), np.float32)
+    for a in range(0, run.n, ROWS):
+        miss[a:a + ROWS] = _misses(hidden[a:a + ROWS], net.blocks, run.wanted[a:a + ROWS] // BLOCK)
     back = miss @ net.blocks[:-1].T
     _descend(net.blocks, seen[2], hidden.T @ miss)
     for k, rows in run.by_block():
@@ -188,11 +191,14 @@ def _learn(batches: Iterator[pa.RecordBatch], start: Network, every: int) -> Ite
     seen, learnt = tuple(np.ones_like(values) for values in net.learnt()), 0
     for batch in batches:
         for part in slices(batch):
-            hashes, owner = _hashed(part["text"])
-            places, a = net.places(hashes), 0
-            while a < len(places):
-                b = min(len(places), a + min(MOST, max(FEWEST, learnt // 8)))
-                _step(_Run(net, places, owner, a, b), seen)
+            found = words(part["text"])
+            owner, n, a = found.owner(), len(found.start), 0
+            while a < n:
+                b = min(n, a + min(MOST, max(FEWEST, learnt // 8)))
+                low, high = max(0, a - REACH), min(n, b + REACH)
+                # words between the runs are never hashed
+                hashes = found.between(low, high).hashes(BYTE_CODES[LOWER]).view(np.int64)
+                _step(_Run(net, net.places(hashes), owner[low:high], a - low, b - low), seen)
                 learnt += b - a
                 a += (b - a) * every
     if learnt:
@@ -237,7 +243,8 @@ def log_chances(net: Network, places: np.ndarray, owner: np.ndarray) -> np.ndarr
     out = np.empty(len(places))
     for a in range(0, len(places), MOST):
         run = _Run(net, places, owner, a, min(len(places), a + MOST))
-        chance = _hits(run.hidden, net.blocks, run.wanted // BLOCK)
+        chance = np.concatenate([_hits(run.hidden[k:k + ROWS], net.blocks, run.wanted[k:k + ROWS] // BLOCK)
+                                 for k in range(0, run.n, ROWS)])
         for k, rows in run.by_block():
             chance[rows] *= _hits(run.hidden[rows], net.inside[k], run.wanted[rows] % BLOCK)
         out[a:a + run.n] = np.log(np.maximum(chance, 1e-30))

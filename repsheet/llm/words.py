@@ -73,6 +73,10 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
+    def between(self, a: int, b: int) -> Words:
+        """The words ``a`` to ``b`` of all."""
+        return Words(self.data, self.start[a:b], self.end[a:b], np.clip(self.first, a, b) - a, self.offsets)
+
     def hashes(self, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
         """A 64-bit hash of each word. ``codes`` gives each byte's part; bytes with equal codes count as equal."""
         out = np.zeros(len(self.start), np.uint64)

@@ -1,8 +1,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from repsheet.llm.likelihood import KNOWN, log_chances, score_documents, train
+from repsheet.llm.likelihood import KNOWN, WARM, _learn, log_chances, score_documents, train, untrained
+from repsheet.llm.words import Words
 
 
 def test_order_of_words_is_learnt(spark):
@@ -53,3 +55,13 @@ def test_chances_of_all_words_sum_to_one(spark):
     places = np.append(np.arange(len(net.known)), KNOWN)
     chances = [np.exp(log_chances(net, np.array([0, 1, 2, p]), np.zeros(4, int))[-1]) for p in places]
     assert abs(sum(chances) - 1) < 1e-3 and (model.kinds, model.total) == (0, 0)
+
+
+def test_first_round_hashes_only_what_it_learns_from(spark, monkeypatch):
+    """Made-up text of 64,000 words."""
+    text = " ".join(f"w{(i * i) % 97}" for i in range(64_000))
+    net = untrained(spark.createDataFrame([(text,)], "text string")).network
+    hashed, hashes = [], Words.hashes
+    monkeypatch.setattr(Words, "hashes", lambda self, *codes: hashed.append(len(self.start)) or hashes(self, *codes))
+    learnt = next(_learn(iter([pa.RecordBatch.from_pydict({"text": [text]})]), net, WARM))["weight"][0].as_py()
+    assert 64_000 / WARM <= learnt <= sum(hashed) < 1.1 * learnt
