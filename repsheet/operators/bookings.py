@@ -459,7 +459,7 @@ def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -
     own price, else the virtual session price.
     """
     width = cfg.member_busy_minutes * MIN
-    reqs = requests.dropDuplicates(ORDER)
+    reqs = checkpointed(requests.dropDuplicates(ORDER))  # read several times
     probe = reqs.select(*ORDER, "coach_id", "member_id", "starts_at", F.lit(False).alias("_stored"),
                         F.lit(False).alias("_virtual_flag"), F.lit(False).alias("_virtual_null"))
     both = probe.unionByName(_stored_sessions(t.trainings, reqs, cfg.member_busy_minutes))
@@ -481,7 +481,7 @@ def book_sessions(t: Tables, requests: DataFrame, cfg: StudioConfig = DEFAULT) -
     outcomes = checkpointed(decided.join(members, "member_id", "left").select(
         *ORDER, "coach_id", "member_id", "starts_at", F.coalesce("virtual", F.lit(False)).alias("virtual"),
         "accepted", charge_amount.cast(MONEY).alias("charge_amount")))
-    sessions = new_sessions(t, outcomes.withColumn("outcome", F.when(F.col("accepted"), "accepted")))
+    sessions = checkpointed(new_sessions(t, outcomes.withColumn("outcome", F.when(F.col("accepted"), "accepted"))))
     billed = sessions.filter(F.col("charge_amount").isNotNull())
     bills = assign_ids(billed, ORDER, last_id(t.charges, "charge_id"), "charge_id").select(
         "charge_id", "member_id", F.date_format("starts_at", "yyyy-MM-dd HH:mm:ss").alias("sold_at"),

@@ -189,3 +189,23 @@ def test_bills_renewals_and_notices_of_an_import(spark):
     assert charges == {6: ("a", 50), 7: ("a", 30), 8: ("b", 40), 9: ("c", 0), 10: ("d", 90)}
     assert [(r.member_id, r.notice, r.last_notice_at) for r in result.notices.collect()] == [("d", True, day)]
     assert {r.member_id: r.last_notice_at for r in result.tables.members.collect()}["d"] == day
+
+
+def test_booking_requests_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    t = tables_from_rows(spark, {"members": [{"member_id": "m1", "prepaid": False, "session_price": 500}]})
+    schema = "batch_id long, seq long, coach_id string, member_id string, starts_at timestamp_ntz, virtual boolean"
+    nine = dt.datetime(2025, 7, 1, 9)
+    requests = spark.createDataFrame([(1, 1, "c1", "m1", nine, False), (1, 2, "c1", "m1", nine - 30 * MIN, False),
+                                      (1, 3, "c1", "m1", nine + 90 * MIN, True)], schema).mapInArrow(counted, schema)
+    result = ops.book_sessions(t, requests)
+    assert {r.seq: (r.accepted, r.charge_amount) for r in result.outcomes.collect()} == {
+        1: (True, 500), 2: (False, None), 3: (True, 500)}
+    assert result.sessions.count() == result.charges.count() == 2
+    assert read.value == 3
